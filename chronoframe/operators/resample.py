@@ -47,11 +47,13 @@ def resample_mean(
     count_col: str = "n_values",
     anchor: Optional[int] = None,
     dedupe: bool = True,
+    rows_col: Optional[str] = None,
 ) -> DataFrame:
     """Mean and count of non-null values per key per bucket over ``[t0, t1)``.
 
     NaN counts as missing; Infinity is a value. Repeated ``seq`` counts once;
-    re-logged samples at one instant all count. Strings are rejected.
+    re-logged samples at one instant all count. Strings are rejected. With
+    ``rows_col`` the number of samples, null values included, is added too.
     """
     vt = samples.schema[value].dataType
     if not isinstance(vt, T.NumericType):
@@ -65,15 +67,17 @@ def resample_mean(
     if dedupe:
         rows = distinct_samples(rows)
     rows = rows.withColumn("bucket", bucket_of("ts_ns", anchor, step_ns))
-    out = rows.groupBy(*keys, "bucket").agg(
-        F.avg("_v").alias(mean_col), F.count("_v").alias(count_col)
-    )
+    aggs = [F.avg("_v").alias(mean_col), F.count("_v").alias(count_col)]
+    if rows_col:
+        aggs.append(F.count(F.lit(1)).alias(rows_col))
+    out = rows.groupBy(*keys, "bucket").agg(*aggs)
     return out.select(
         *keys,
         "bucket",
         bucket_centre("bucket", anchor, step_ns).alias("ts_ns"),
         mean_col,
         count_col,
+        *([rows_col] if rows_col else []),
     )
 
 

@@ -18,12 +18,14 @@ def duck_query(root: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
     """Comparable form of a cell. pandas shows a null double as NaN, so NaN and
     null compare equal here."""
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_norm(x) for x in v]
     if isinstance(v, dict):
