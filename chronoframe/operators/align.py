@@ -83,24 +83,30 @@ def pick_latest_known(col: WideColumn) -> Column:
     return F.max_by(v, F.when(col.matches() & v.isNotNull(), F.col("seq")))
 
 
-def _refuse_duplicates(col: WideColumn, picked: Column) -> Column:
-    s = F.when(col.matches(), F.col("seq"))
-    return F.when(
-        F.min(s) != F.max(s),
-        F.raise_error(
-            F.concat(
-                F.lit(f"duplicate samples of {col.variable} at ts_ns "),
-                F.max(F.col("ts_ns")).cast("string"),
-            )
-        ),
-    ).otherwise(picked)
+def _duplicate_guard(columns: Sequence[WideColumn]) -> Column:
+    """Aggregate that fails the task when any column has two distinct ``seq`` in
+    its group, and is null otherwise."""
+    guard = None
+    for col in columns:
+        s = F.when(col.matches(), F.col("seq"))
+        g = F.when(
+            F.min(s) != F.max(s),
+            F.raise_error(
+                F.concat(
+                    F.lit(f"duplicate samples of {col.variable} at ts_ns "),
+                    F.max(F.col("ts_ns")).cast("string"),
+                )
+            ),
+        )
+        guard = g if guard is None else F.coalesce(guard, g)
+    return guard
 
 
 def to_wide(
     long: DataFrame,
     columns: Sequence[WideColumn],
     *,
-    on_duplicate: str = "first",
+    on_duplicate: str = "error",
     time_col: str = "ts_ns",
     extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
@@ -113,15 +119,14 @@ def to_wide(
     """
     if not columns:
         raise ValueError("at least one column is required")
-    aggs = []
-    for c in columns:
-        if on_duplicate == "first":
-            picked = pick_lowest_seq(c)
-        elif on_duplicate == "latest":
-            picked = pick_latest_known(c)
-        elif on_duplicate == "error":
-            picked = _refuse_duplicates(c, pick_lowest_seq(c))
-        else:
-            raise ValueError(f"on_duplicate must be 'first', 'latest' or 'error', not {on_duplicate!r}")
-        aggs.append(picked.alias(c.name))
-    return long.where(selection(columns)).groupBy(time_col).agg(*aggs, *extra_aggs)
+    if on_duplicate not in ("first", "latest", "error"):
+        raise ValueError(f"on_duplicate must be 'first', 'latest' or 'error', not {on_duplicate!r}")
+    pick = pick_latest_known if on_duplicate == "latest" else pick_lowest_seq
+    aggs = [pick(c).alias(c.name) for c in columns]
+    if on_duplicate == "error":
+        # A filter on the guard is evaluated by every action, even a bare count.
+        aggs.append(_duplicate_guard(columns).alias("_dup_guard"))
+    wide = long.where(selection(columns)).groupBy(time_col).agg(*aggs, *extra_aggs)
+    if on_duplicate == "error":
+        wide = wide.where(F.col("_dup_guard").isNull()).drop("_dup_guard")
+    return wide

@@ -7,7 +7,7 @@ other values as arguments.
 
 from __future__ import annotations
 
-from chronoframe.functions.time import NS_PER_HOUR, NS_PER_SECOND
+from chronoframe.functions.time import NS_PER_DAY, NS_PER_HOUR, NS_PER_SECOND
 
 #: Reporting week, 2026-03-07 00:00 to 2026-03-14 00:00 UTC, in ns.
 WEEK_T0 = 1772841600000000000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -18,7 +19,14 @@ def duck_query(root: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).to_arrow_table().to_pandas()
+    table = con.sql(sql).to_arrow_table()
+    return pd.DataFrame(table.to_pylist(maps_as_pydicts="strict"), columns=table.column_names, dtype=object)
+
+
+def spark_frame(df) -> pd.DataFrame:
+    """Rows of a Spark DataFrame as Python objects, so long integers stay exact."""
+    rows = [r.asDict(recursive=True) for r in df.collect()]
+    return pd.DataFrame(rows, columns=df.columns, dtype=object)
 
 
 def _norm(v):
@@ -26,13 +34,15 @@ def _norm(v):
     null compare equal here."""
     if isinstance(v, np.ndarray) and v.ndim == 0:
         v = v.item()
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_norm(x) for x in v]
     if isinstance(v, dict):
         return {k: _norm(x) for k, x in sorted(v.items())}
     if v is None or pd.isna(v):
         return None
-    if isinstance(v, (pd.Timestamp, np.datetime64)):
+    if isinstance(v, (pd.Timestamp, np.datetime64, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
