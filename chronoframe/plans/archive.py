@@ -20,7 +20,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.operators.align import WideColumn, to_wide
+from chronoframe.operators.align import WideColumn, selection, to_wide
 from chronoframe.operators.asof import annotate_state, state_at
 from chronoframe.operators.intervals import run_of_points
 from chronoframe.plans import params as P
@@ -48,22 +48,25 @@ def archive_frame(
     root: str,
     runs: DataFrame,
     *,
-    samples_filter: Optional[Callable[[DataFrame], DataFrame]] = None,
+    source: Optional[DataFrame] = None,
 ) -> DataFrame:
     """Archive rows of the given closed runs (``run_id, start_ns, end_ns``).
 
     Only the time span of the runs is read, plus one seed per state from before
     it, so archiving a few new runs does not reprocess the whole history.
-    ``samples_filter`` optionally restricts the samples used (for example to
-    those logged before a cut-off).
+    ``source`` replaces the sample tables under ``root`` with typed long samples
+    (for example samples landed by a stream, cut at a logging time).
     """
     t0, t1 = _span(runs)
     if t0 is None:
         return spark.createDataFrame([], A.BASE_SCHEMA).drop("created_ns")
-    ring = typed_samples(spark, root, [ARCHIVE_MEASUREMENT], t0=t0, t1=t1)
-    states = typed_samples(spark, root, ARCHIVE_STATES, t1=t1)
-    if samples_filter is not None:
-        ring, states = samples_filter(ring), samples_filter(states)
+    if source is None:
+        ring = typed_samples(spark, root, [ARCHIVE_MEASUREMENT], t0=t0, t1=t1)
+        states = typed_samples(spark, root, ARCHIVE_STATES, t1=t1)
+    else:
+        ts = F.col("ts_ns")
+        ring = source.where(selection([ARCHIVE_MEASUREMENT]) & (ts >= t0) & (ts < t1))
+        states = source.where(selection(ARCHIVE_STATES) & (ts < t1))
     measured = to_wide(ring, [ARCHIVE_MEASUREMENT], on_duplicate="first")
     frame = annotate_state(measured, states, ARCHIVE_STATES, t0=t0, t1=t1)
     return run_of_points(frame, runs).select(*ARCHIVE_COLUMNS)

@@ -22,6 +22,8 @@ from chronoframe.functions.values import concat_strict, elementwise_ratio, nan_t
 from chronoframe.operators import dedupe as D
 from chronoframe.operators.align import WideColumn, selection, stack, to_wide, typed
 from chronoframe.operators.fill import interpolate
+from chronoframe.operators.pipe import pipe
+from chronoframe.operators.resample import resample_mean
 from chronoframe.operators.series import keep_fraction
 from chronoframe.plans import params as P
 from chronoframe.sources import scans as S
@@ -447,3 +449,39 @@ def decimate(spark: SparkSession, root: str, *, fraction: float = 0.1, seed: int
     re-delivery removal, so only the kept rows are shuffled."""
     samples = read_table(spark, root, "scalar_samples").drop("logged_at")
     return D.distinct_samples(keep_fraction(samples, fraction, seed))
+
+
+# --- caller-supplied steps --------------------------------------------------------
+
+
+def keep_measured_buckets(df: DataFrame) -> DataFrame:
+    """Spark step: drop buckets whose samples were all missing."""
+    return df.where(F.col("n_values") > 0)
+
+
+def standardise_per_variable(pdf):
+    """Pandas step: z-score of each bucket mean within its variable, in time order
+    (null when the variable's means do not vary)."""
+    pdf = pdf.sort_values("ts_ns")
+    m = pdf["mean_value"].replace([float("inf"), float("-inf")], float("nan"))
+    sd = m.std(ddof=0)
+    pdf["zscore"] = (m - m.mean()) / sd if sd and sd == sd else float("nan")
+    return pdf
+
+
+def user_transform_chain(
+    spark: SparkSession,
+    root: str,
+    *,
+    spark_steps=(keep_measured_buckets,),
+    pandas_steps=(standardise_per_variable,),
+    t0: int = P.WEEK_T0,
+    t1: int = P.WEEK_T1,
+) -> DataFrame:
+    """Five-minute means of every scalar variable with caller-supplied steps
+    applied: first the Spark steps, then the pandas steps once per variable. The
+    default steps drop empty buckets and add each bucket's z-score within its
+    variable."""
+    base = resample_mean(read_table(spark, root, "scalar_samples"), t0, t1, P.FIVE_MINUTES)
+    schema = base.schema.add("zscore", "double") if pandas_steps else None
+    return pipe(base, spark_steps, pandas_steps, group_by=("system", "variable"), schema=schema)

@@ -100,6 +100,27 @@ def state_annotated_extract(
     return out.select("ts_ns", "ring_current", "phase", "mode", "energy_set", "is_event")
 
 
+STATE_ANNOTATED_EXTRACT_SQL = """
+WITH ring AS (SELECT DISTINCT ts_ns, seq, CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM scalar_samples
+              WHERE system = 'MAIN' AND variable = 'RING.CURRENT:MEAS'
+                AND ts_ns >= 1772841600000000000 AND ts_ns < 1773446400000000000),
+m AS (SELECT 1772841600000000000 + ((ts_ns - 1772841600000000000) // 5000000000) * 5000000000 + 2500000000 AS ts_ns,
+             avg(v) AS ring_current FROM ring GROUP BY 1),
+st AS (SELECT variable AS k, ts_ns, seq, value AS sv, NULL::DOUBLE AS dv FROM state_samples
+         WHERE system = 'MAIN' AND variable IN ('OPS:PHASE', 'OPS:MODE') AND ts_ns < 1773446400000000000
+       UNION ALL
+       SELECT variable, ts_ns, seq, NULL, CASE WHEN isnan(value) THEN NULL ELSE value END FROM scalar_samples
+         WHERE system = 'MAIN' AND variable = 'OPS:ENERGY_SET' AND ts_ns < 1773446400000000000),
+t AS (SELECT ts_ns FROM m UNION SELECT ts_ns FROM st WHERE ts_ns >= 1772841600000000000)
+SELECT t.ts_ns, m.ring_current,
+  (SELECT max_by(sv, (ts_ns, seq)) FROM st WHERE k = 'OPS:PHASE' AND sv IS NOT NULL AND st.ts_ns <= t.ts_ns) AS phase,
+  (SELECT max_by(sv, (ts_ns, seq)) FROM st WHERE k = 'OPS:MODE' AND sv IS NOT NULL AND st.ts_ns <= t.ts_ns) AS mode,
+  (SELECT max_by(dv, (ts_ns, seq)) FROM st WHERE k = 'OPS:ENERGY_SET' AND dv IS NOT NULL AND st.ts_ns <= t.ts_ns) AS energy_set,
+  EXISTS (SELECT 1 FROM st WHERE st.ts_ns = t.ts_ns) AS is_event
+FROM t LEFT JOIN m USING (ts_ns)
+"""
+
+
 def last_value_at(spark: SparkSession, root: str, *, at: int = P.WEEK_T1) -> DataFrame:
     """Latest logged sample of every state variable at or before ``at``, value as stored."""
     states = distinct_samples(read_table(spark, root, "state_samples"))

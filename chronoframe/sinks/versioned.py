@@ -43,13 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     When the session names none (a local session, a test), a fresh folder is
     made and set as the session's checkpoint folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="chronoframe-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chronoframe-"))
+        d = sc.getCheckpointDir()
     return d
 
 
@@ -109,6 +107,56 @@ def current_version(spark: SparkSession, root: str) -> Optional[str]:
     return None if row is None else row["version"]
 
 
+def is_committed(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether ``version`` has been committed at ``root``."""
+    log_path = os.path.join(root, VERSIONS)
+    if not path_exists(spark, log_path):
+        return False
+    log = spark.read.schema(_VERSION_SCHEMA).parquet(log_path)
+    return not log.where(F.col("version") == version).isEmpty()
+
+
+BATCHES = "batches"
+_BATCH_SCHEMA = T.StructType(
+    [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+
+
+def append_batch_once(df: DataFrame, root: str, epoch: int) -> bool:
+    """Append the output of micro-batch ``epoch`` to the table at ``root`` unless
+    that epoch was already committed (a replay after a restart). Returns whether
+    anything was written.
+
+    Each attempt writes its own folder and is committed afterwards, so a failed
+    attempt leaves nothing visible and a replayed epoch is never added twice.
+    """
+    spark = df.sparkSession
+    log_path = os.path.join(root, "_batches")
+    if path_exists(spark, log_path):
+        done = spark.read.schema(_BATCH_SCHEMA).parquet(log_path).where(F.col("epoch") == epoch)
+        if not done.isEmpty():
+            return False
+    attempt = uuid.uuid4().hex[:12]
+    df.write.mode("errorifexists").parquet(os.path.join(root, BATCHES, f"epoch={epoch}", f"attempt={attempt}"))
+    spark.createDataFrame([(epoch, attempt)], _BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of every committed micro-batch appended with :func:`append_batch_once`
+    (the first committed attempt of each epoch); empty when nothing is committed."""
+    log_path = os.path.join(root, "_batches")
+    data = os.path.join(root, BATCHES)
+    if not path_exists(spark, log_path) or not path_exists(spark, data):
+        return spark.createDataFrame([], schema)
+    commits = (
+        spark.read.schema(_BATCH_SCHEMA).parquet(log_path).groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    )
+    full = T.StructType(list(schema.fields) + list(_BATCH_SCHEMA.fields))
+    rows = spark.read.schema(full).option("basePath", data).parquet(data)
+    return rows.join(commits, ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
+
+
 def read_current(spark: SparkSession, root: str, schema: Optional[T.StructType] = None) -> DataFrame:
     """The committed current version of the table at ``root``."""
     v = current_version(spark, root)

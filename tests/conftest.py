@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # A local test session names no shared checkpoint folder, so it gets its own.
+    builder = SparkSession.builder.master("local[*]").config(
+        "spark.checkpoint.dir", tempfile.mkdtemp(prefix="chronoframe-ckpt-")
+    )
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("chronoframe-tests")
+        builder.appName("chronoframe-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -20,10 +23,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="chronoframe-ckpt-")
-        session.conf.set("spark.checkpoint.dir", d)
-        session.sparkContext.setCheckpointDir(d)
     yield session
 
 
