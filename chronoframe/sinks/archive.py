@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoframe.functions.time import NS_PER_HOUR, floor_div
 from chronoframe.sinks.versioned import path_exists
 
 DATA = "data"
@@ -60,18 +61,29 @@ def committed_runs(spark: SparkSession, archive: str) -> DataFrame:
     return commits.groupBy("run_id").agg(F.max("created_ns").alias("created_ns"))
 
 
-def write_generation(frame: DataFrame, archive: str, runs: DataFrame, created_ns: int) -> None:
+def write_generation(
+    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int, *, file_span_ns: int = NS_PER_HOUR
+) -> None:
     """Append ``frame`` (archive rows of the runs in ``runs``) as generation
     ``created_ns``, then commit every run of ``runs``, including runs without rows.
 
-    Rows are range-partitioned on (run, phase, time) before the write, so a long
-    run is split over several tasks and files instead of landing in one.
+    Rows are hash-partitioned on (run, phase, hour of ``ts_ns``) before the
+    write: each output file holds at most one hour of one phase, so a long run
+    or phase is spread over many tasks instead of landing in one, and no
+    sampling pass over the rows is needed.
     """
     rows = frame.withColumn("created_ns", F.lit(created_ns).cast("long"))
+    # An explicit task count: adaptive execution would otherwise fold a small
+    # generation into one task that opens every partition folder in turn.
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
     (
-        rows.repartitionByRange(*PARTITIONS, "ts_ns")
+        rows.repartition(tasks, *PARTITIONS, floor_div("ts_ns", file_span_ns))
         .write.mode("append")
         .partitionBy(*PARTITIONS)
+        # Tasks move their files into place themselves instead of one serial
+        # job-commit pass over every partition folder. A generation only becomes
+        # visible through its commit row below, so a half-moved write is harmless.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .parquet(os.path.join(archive, DATA))
     )
     commits = runs.select(F.col("run_id").cast("long"), F.lit(created_ns).cast("long").alias("created_ns"))
