@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_samples(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``seq``. Rows sharing a ``seq`` are copies, so any one will do."""
-    return df.dropDuplicates([key])
+def distinct_samples(df: DataFrame) -> DataFrame:
+    """One row per ``seq``.
+
+    Rows sharing a ``seq`` are exact copies, so removing duplicate rows is the
+    same as keeping one row per ``seq``. Written as ``distinct()``: a hash
+    aggregate with no buffer, de-duplicated map-side before the shuffle, where
+    ``dropDuplicates(['seq'])`` would keep a ``first()`` buffer per column and
+    fall back to a sort-based aggregate. Select the needed columns first.
+    """
+    return df.distinct()
 
 
 def first_per_timestamp(
