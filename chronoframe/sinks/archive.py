@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronoframe.functions.time import NS_PER_HOUR, floor_div
+from chronoframe.functions.time import NS_PER_DAY, floor_div
 from chronoframe.sinks.versioned import path_exists
 
 DATA = "data"
@@ -62,15 +62,16 @@ def committed_runs(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def write_generation(
-    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int, *, file_span_ns: int = NS_PER_HOUR
+    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int, *, file_span_ns: int = NS_PER_DAY
 ) -> None:
     """Append ``frame`` (archive rows of the runs in ``runs``) as generation
     ``created_ns``, then commit every run of ``runs``, including runs without rows.
 
-    Rows are hash-partitioned on (run, phase, hour of ``ts_ns``) before the
-    write: each output file holds at most one hour of one phase, so a long run
-    or phase is spread over many tasks instead of landing in one, and no
-    sampling pass over the rows is needed.
+    Rows are hash-partitioned on (run, phase, day of ``ts_ns``) before the
+    write: a long run or phase is spread over as many tasks as it spans days
+    instead of landing in one, each task writes one file per phase folder it
+    holds, and no sampling pass over the rows is needed. A day of one phase
+    makes files of a useful size even for a densely logged measurement.
     """
     rows = frame.withColumn("created_ns", F.lit(created_ns).cast("long"))
     # An explicit task count: adaptive execution would otherwise fold a small
