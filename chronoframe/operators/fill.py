@@ -5,15 +5,18 @@ hold a large share of all rows, so a plain window over the whole timeline would
 run in one task. Instead the timeline is cut into fixed time *blocks*:
 
 1. each row gets ``block = floor(ts / block_ns)``;
-2. values are carried inside each (key, block) with an ordinary window;
-3. each block is reduced to its last known value per column;
-4. that small per-block table is carried across blocks with a second window;
-5. it is joined back on (key, block) and fills what step 2 left empty.
-
-The block size never changes the result, only how the work is cut. Backward
-filling uses the same machinery in descending order, which keeps every window
-frame ``UNBOUNDED PRECEDING .. CURRENT ROW`` (an ``UNBOUNDED FOLLOWING`` frame is
-quadratic).
+2. each (key, block) is reduced to its last known value per column, an
+   aggregate that is combined map-side, so only one row per block and task is
+   shuffled;
+3. that small per-block table is carried across blocks with a window;
+4. it is joined to the rows on (key, block), and one ordinary window per
+   (key, block) carries values inside the block, falling back to the value
+   carried in from earlier blocks.
+
+The rows go through one shuffle and one sort, and the block size never changes
+the result, only how the work is cut. Backward filling uses the same machinery
+in descending order, which keeps every window frame ``UNBOUNDED PRECEDING ..
+CURRENT ROW`` (an ``UNBOUNDED FOLLOWING`` frame is quadratic).
 """
 
 from __future__ import annotations
@@ -77,25 +80,16 @@ def carry(
             .rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
         )
 
-    local_names = [f"_local{i}" for i in range(len(specs))]
-    local = f.select(
-        "*",
-        *[
-            F.last(F.col(s.src), ignorenulls=True).over(win(s.reverse, s.strict)).alias(n)
-            for s, n in zip(specs, local_names)
-        ],
-    )
-
-    # Last known value of each block in the direction of travel. Computed from the
-    # windowed rows, which are already partitioned by (key, block): no new shuffle.
+    # Last known value of each block in the direction of travel, straight from
+    # the rows: a partial aggregate before the shuffle, never a second pass over
+    # windowed rows.
     order_key = F.struct(*[F.col(c) for c in order])
-    summary_aggs = []
     sum_names = [f"_block{i}" for i in range(len(specs))]
-    for s, ln, sn in zip(specs, local_names, sum_names):
-        known = F.coalesce(F.col(s.src), F.col(ln))
+    summary_aggs = []
+    for s, sn in zip(specs, sum_names):
         pick = F.min_by if s.reverse else F.max_by
-        summary_aggs.append(pick(known, order_key).alias(sn))
-    summary = local.groupBy(*keys, BLOCK).agg(*summary_aggs)
+        summary_aggs.append(pick(F.col(s.src), F.when(F.col(s.src).isNotNull(), order_key)).alias(sn))
+    summary = f.groupBy(*keys, BLOCK).agg(*summary_aggs)
 
     carried_names = [f"_carried{i}" for i in range(len(specs))]
     carried_cols = []
@@ -108,8 +102,13 @@ def carry(
         carried_cols.append(F.last(F.col(sn), ignorenulls=True).over(w).alias(cn))
     carried = summary.select(*keys, BLOCK, *carried_cols)
 
-    joined = local.join(carried, on=[*keys, BLOCK], how="left")
-    outs = {s.out: F.coalesce(F.col(ln), F.col(cn)) for s, ln, cn in zip(specs, local_names, carried_names)}
+    # The join is on (key, block), the window's partitioning, so a shuffled join
+    # leaves the rows partitioned for the window and a broadcast one adds nothing.
+    joined = f.join(carried, on=[*keys, BLOCK], how="left")
+    outs = {
+        s.out: F.coalesce(F.last(F.col(s.src), ignorenulls=True).over(win(s.reverse, s.strict)), F.col(cn))
+        for s, cn in zip(specs, carried_names)
+    }
     keep = [c for c in f.columns if c not in outs]
     return joined.select(*keep, *[v.alias(k) for k, v in outs.items()])
 
