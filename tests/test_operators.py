@@ -214,6 +214,16 @@ def test_forward_and_backward_fill(spark):
         assert [r["a"] for r in backward_fill(f, ["a"], block_ns=block).orderBy("ts_ns").collect()] == [1, 1, 2, 2, 2]
 
 
+def test_fill_across_blocks_without_known_values(spark):
+    # Blocks 2 to 5 (of 10 ns) hold rows but no known value, and blocks 6 to 8
+    # hold no rows at all; values still travel across them in both directions.
+    f = spark.createDataFrame([(5, 7), (25, None), (31, None), (55, None), (95, 9), (99, None)], FRAME)
+    got = [r["a"] for r in forward_fill(f, ["a"], block_ns=10).orderBy("ts_ns").collect()]
+    assert got == [7, 7, 7, 7, 9, 9]
+    got = [r["a"] for r in backward_fill(f, ["a"], block_ns=10).orderBy("ts_ns").collect()]
+    assert got == [7, 9, 9, 9, 9, 9]
+
+
 def test_interpolate_scalar(spark):
     f = spark.createDataFrame([(0, None), (10, 1.0), (15, None), (30, 5.0), (40, None)], "ts_ns bigint, a double")
     for block in (3, 10**9):
