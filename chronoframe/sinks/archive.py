@@ -3,7 +3,7 @@
 Layout under the archive folder::
 
     data/run_id=<id>/phase=<label>/part-*.parquet   archived rows, with created_ns
-    _commits/part-*.parquet                         (run_id, created_ns), one per finished write
+    _commits/part-*.parquet                         (run_id, created_ns, columns), one per finished write
 
 Each write of a run is a *generation* identified by its ``created_ns``. Its rows
 are appended under ``data/``; only after the write has completed is a commit row
@@ -14,10 +14,15 @@ and readers keep only the rows of current generations. Hence:
 * replacing a run (extending it with a new variable) writes a new generation,
   and the old one stays intact until the new one is committed;
 * nothing is ever deleted.
+
+A commit row also records the columns its generation wrote (the schema as
+JSON), so a reader learns the archive's columns from the small commit log
+instead of merging the footers of every data file.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 from typing import Optional
@@ -34,7 +39,11 @@ COMMITS = "_commits"
 PARTITIONS = ("run_id", "phase")
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.LongType()), T.StructField("created_ns", T.LongType())]
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("created_ns", T.LongType()),
+        T.StructField("columns", T.StringType()),
+    ]
 )
 
 #: Columns of an archived row before any extension.
@@ -53,12 +62,14 @@ BASE_SCHEMA = T.StructType(
 
 
 def committed_runs(spark: SparkSession, archive: str) -> DataFrame:
-    """(run_id, created_ns) of the current generation of every archived run."""
+    """(run_id, created_ns, columns) of the current generation of every archived run."""
     path = os.path.join(archive, COMMITS)
     if not path_exists(spark, path):
         return spark.createDataFrame([], COMMIT_SCHEMA)
     commits = spark.read.schema(COMMIT_SCHEMA).parquet(path)
-    return commits.groupBy("run_id").agg(F.max("created_ns").alias("created_ns"))
+    return commits.groupBy("run_id").agg(
+        F.max("created_ns").alias("created_ns"), F.max_by("columns", "created_ns").alias("columns")
+    )
 
 
 def write_generation(
@@ -87,15 +98,36 @@ def write_generation(
         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .parquet(os.path.join(archive, DATA))
     )
-    commits = runs.select(F.col("run_id").cast("long"), F.lit(created_ns).cast("long").alias("created_ns"))
+    written = T.StructType([f for f in rows.schema.fields if f.name not in PARTITIONS])
+    commits = runs.select(
+        F.col("run_id").cast("long"),
+        F.lit(created_ns).cast("long").alias("created_ns"),
+        F.lit(written.json()).alias("columns"),
+    )
     commits.coalesce(1).write.mode("append").parquet(os.path.join(archive, COMMITS))
 
 
-def _data_schema(spark: SparkSession, data: str) -> T.StructType:
-    """Union of the columns of every archived file (schema merging), with the
-    partition columns typed as the archive defines them."""
-    merged = spark.read.option("mergeSchema", "true").parquet(data).schema
-    fields = [f for f in merged.fields if f.name not in PARTITIONS]
+def _data_schema(spark: SparkSession, data: str, current: DataFrame) -> T.StructType:
+    """Union of the columns written by the current generations, with the
+    partition columns typed as the archive defines them.
+
+    Only the distinct column lists of the commit log reach the driver (one per
+    archive layout, a handful). Commits that predate the column record fall back
+    to merging the schemas of the data files.
+    """
+    listed = [r["columns"] for r in current.select("columns").distinct().collect()]
+    if any(c is None for c in listed):
+        merged = spark.read.option("mergeSchema", "true").parquet(data).schema
+        fields = [f for f in merged.fields if f.name not in PARTITIONS]
+    else:
+        fields, seen = [], set()
+        for text in sorted(listed):
+            for f in T.StructType.fromJson(json.loads(text)).fields:
+                if f.name not in seen:
+                    seen.add(f.name)
+                    fields.append(f)
+        if not fields:
+            fields = [f for f in BASE_SCHEMA.fields if f.name not in PARTITIONS]
     part = [BASE_SCHEMA["run_id"], BASE_SCHEMA["phase"]]
     return T.StructType(part + fields)
 
@@ -112,9 +144,9 @@ def read_archive(
     data = os.path.join(archive, DATA)
     if not path_exists(spark, data):
         return spark.createDataFrame([], BASE_SCHEMA)
-    schema = _data_schema(spark, data)
-    rows = spark.read.schema(schema).option("basePath", data).parquet(data)
     current = committed_runs(spark, archive)
+    schema = _data_schema(spark, data, current)
+    rows = spark.read.schema(schema).option("basePath", data).parquet(data)
     if run_ids is not None:
         if isinstance(run_ids, DataFrame):
             wanted = run_ids.select(F.col(run_ids.columns[0]).cast("long").alias("run_id")).distinct()
@@ -123,6 +155,6 @@ def read_archive(
             ids = [int(x) for x in run_ids]
             current = current.where(F.col("run_id").isin(ids))
             rows = rows.where(F.col("run_id").isin(ids))
-    out = rows.join(current, ["run_id", "created_ns"], "left_semi")
+    out = rows.join(current.select("run_id", "created_ns"), ["run_id", "created_ns"], "left_semi")
     order = [c.name for c in BASE_SCHEMA.fields] + [c for c in schema.fieldNames() if c not in BASE_SCHEMA.fieldNames()]
     return out.select(*order)

@@ -65,6 +65,24 @@ def test_archive_rows_and_rerun(spark, scratch):
     assert AR.missing_runs(spark, root, archive).count() == 0
 
 
+def test_archive_columns_come_from_the_commit_log(spark, scratch):
+    root, archive = os.path.join(scratch, "t"), os.path.join(scratch, "a")
+    small_facility(spark, root, optics=[(60, "X")])
+    AR.archive_runs(spark, root, archive, clock=lambda: 111)
+    AR.extend_archive(spark, root, archive, clock=lambda: 222)
+    current = store.committed_runs(spark, archive)
+    listed = {r["columns"] for r in current.collect()}
+    assert len(listed) == 1 and '"optics"' in listed.pop()
+    data = os.path.join(archive, store.DATA)
+    from_log = store._data_schema(spark, data, current)
+    # A commit log that records no columns: the schema is merged from the files.
+    unlisted = current.withColumn("columns", F.lit(None).cast("string"))
+    from_files = store._data_schema(spark, data, unlisted)
+    assert from_log.fieldNames()[:2] == ["run_id", "phase"]
+    assert sorted(from_log.fieldNames()) == sorted(from_files.fieldNames())
+    assert "optics" in from_log.fieldNames()
+
+
 def test_uncommitted_write_counts_as_missing(spark, scratch):
     root, archive = os.path.join(scratch, "t"), os.path.join(scratch, "a")
     small_facility(spark, root)
