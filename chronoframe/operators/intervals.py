@@ -50,7 +50,11 @@ def interval_join(
         raise ValueError(f"point and interval columns clash: {sorted(clash)}")
     ivl = intervals.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
     # Newest block in which any interval starts: the last block worth keying on.
-    last_block = ivl.agg(F.max(floor_div(start, block_ns)).alias("b")).first()["b"]
+    # Any bound at or above it gives the same result (points and open intervals
+    # are both capped at it), so it is taken over every start, without the end
+    # check: the bound then needs the start column only, and Spark prunes
+    # whatever computes the ends (for validity intervals, a whole carry).
+    last_block = intervals.agg(F.max(floor_div(start, block_ns)).alias("b")).first()["b"]
     if last_block is None:
         empty = points.join(intervals, F.lit(False), how)
         return empty
