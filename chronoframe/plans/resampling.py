@@ -267,9 +267,10 @@ def run_resampled_frames(spark: SparkSession, root: str, *, step: int = P.FIVE_S
         means.select("ts_ns").distinct(), typed(phases, "string"), RUN_PHASE
     )
     phase_rows = run_of_points(phases.select("ts_ns").distinct(), runs)
-    keys = means.select("run_id", "ts_ns").unionByName(phase_rows.select("run_id", "ts_ns")).distinct()
+    # (run_id, ts_ns) is unique on both sides, so a full outer join gives every
+    # bucket centre and phase instant of a run once.
     return (
-        keys.join(means, ["run_id", "ts_ns"], "left")
+        means.join(phase_rows.select("run_id", "ts_ns"), ["run_id", "ts_ns"], "full")
         .join(instants.select("ts_ns", "phase", "is_event"), "ts_ns", "left")
         .select("run_id", "ts_ns", "ring_current", "phase", F.coalesce("is_event", F.lit(False)).alias("is_event"))
     )
