@@ -3,10 +3,10 @@ and returns one row per document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.llm import benchmarks, compression, languages, quality, repeats, simhash, toxicity
+from chronoframe.llm import benchmarks, compression, languages, licenses, mixing, privacy, quality, repeats, simhash, toxicity
 from chronoframe.llm.samples import remainder
 
 
@@ -25,6 +25,34 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, and where."""
+    found = licenses.license_scan(table(spark, folder, "documents"))
+    labels = lambda column: F.transform(column, lambda x: x["label"])
+    joined = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.transform("phrases", lambda x: x["first"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("phrases", lambda x: x["first"])).cast("long").alias("last_word"),
+        joined(labels("phrases")).alias("base_labels"), joined(F.concat(labels("phrases"), labels("licenses"))).alias("labels"), "score",
+    )
+
+
+def text_length_domain() -> Column:
+    """Documents by length: notes, articles and long reads need different shares of a mix."""
+    return F.when(F.length("text") < 1000, "note").when(F.length("text") < 6000, "article").otherwise("long read")
+
+
+#: Weights of the standard mix; languages and sources that aren't named weigh 1.
+MIX = {"domain": {"note": 1, "article": 4, "long read": 3}, "language": {"en": 3}}
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the standard training mix, once for each epoch they appear in."""
+    mix = mixing.mixed_sources(table(spark, folder, "documents"), text_length_domain(), MIX)
+    return mix.select("doc_id", "source", "lang", text_length_domain().alias("domain"), "mix_epoch")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=4, bits=4)
@@ -64,3 +92,17 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 3) == 1
     found = languages.predicted_languages(docs, docs.where(~held_out).select("doc_id", F.col("lang").alias("label")))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many e-mail and IP addresses, cards and phone numbers every document holds, and all spans found."""
+    found = privacy.personal_data(table(spark, folder, "documents"))
+    name = lambda x: F.element_at(F.array(*map(F.lit, privacy.KINDS)), x["kind"] + 1)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", name(x), x["start"].cast("string"), x["end"].cast("string"))), ",")
+    number = [F.size(F.filter("spans", of_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(privacy.KINDS[:4])]
+    formats = F.filter("spans", lambda x: x["kind"] < 4)
+    return found.select("doc_id", *number, F.sha2(listed(formats), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def of_kind(kind: int):
+    return lambda x: x["kind"] == kind

@@ -133,18 +133,19 @@ def repeat_marks(texts: DataFrame, window: int, seed: int) -> DataFrame:
     """For each text with repeats, `marks`: its anchors with a bit mask of the windows that
     occur elsewhere, or ALL_WINDOWS."""
     rows = stored(anchor_rows(texts, window, seed))
-    shared = rows.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
+    # short tables of keys are stored, so that both sides of a join are shuffled for it and Spark can split hot keys
+    shared = stored(rows.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"))
     rows = stored(rows.join(shared, "anchor", "left_semi"))
     kinds = stored(rows.groupBy("anchor", "around").agg(F.sum("places").alias("n"), F.min("key").alias("key")))
 
-    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor"))
     asked = (
         kinds.join(several, "anchor", "left_semi")
         .groupBy("key").agg(F.collect_list(F.struct("anchor", "around")).alias("asked"))
         .join(texts, "key").dropDuplicates(["key"]).select("text", "asked")
     )
     windows = stored(window_rows(asked, window, seed))
-    again = windows.groupBy("anchor", "words").count().where("count > 1").select("anchor", "words")
+    again = stored(windows.groupBy("anchor", "words").count().where("count > 1").select("anchor", "words"))
     ends = (
         windows.join(again, ["anchor", "words"], "left_semi")
         .groupBy("anchor", "around").agg(F.expr("bit_or(shiftleft(1L, int(number)))").alias("mask"))
