@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoframe.llm.boosting import BoostedTrees
+from chronoframe.llm.shared import stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -129,7 +130,8 @@ def token_model(docs: DataFrame, sample: int, seed: int = 13) -> TokenModel:
     the like, or with the fixed beginning of a known kind of key, is a secret. The trees don't see those
     signs, only format and punctuation, and so learn to find secrets without them."""
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample).distinct()
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(F.length("text") <= 60_000)
+    # stored, since Spark would else look for tokens in all documents before it draws the sample
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(F.length("text") <= 60_000))
     tokens = candidates(texts.select("text"), ("secret",)).select(F.explode("secret").alias("x"))
     x = F.col("x")
     sure = F.concat(x["before"], F.regexp_extract(x["value"], "^[A-Za-z_]*=", 0)).rlike(_NAMED) | x["value"].rlike(_PREFIXED)
@@ -160,7 +162,7 @@ def picked(found: Column, good, rank: int) -> Column:
     return F.transform(F.filter(found, lambda x: good(x)), lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("kind"), x["end"].alias("end")))
 
 
-def personal_data(docs: DataFrame, sample: int = 20_000) -> DataFrame:
+def personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
     """`doc_id` and `spans` of personal data and credentials in each document.
 
     Takes `doc_id` and `text`; other columns are ignored. A span has `start` and `end` in
@@ -171,7 +173,7 @@ def personal_data(docs: DataFrame, sample: int = 20_000) -> DataFrame:
     return spans(texts, token_model(docs, sample)).select("doc_id", "spans")
 
 
-def mask_personal_data(docs: DataFrame, sample: int = 20_000) -> DataFrame:
+def mask_personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
     """The documents with each span replaced by the name of its kind, such as <email>.
 
     Overlapping spans become one, named after the first. All other columns and texts without
