@@ -127,12 +127,10 @@ def discover_columns(
     variables: Sequence[tuple[str, str]],
     *,
     names: Optional[Mapping[str, str]] = None,
-    t0: Optional[int] = None,
-    t1: Optional[int] = None,
-    closed: bool = True,
 ) -> list[WideColumn]:
     """Wide columns for (system, variable) pairs, with the value kind taken from
-    the sample table that holds them in the range.
+    the sample table that holds them. The whole table counts, so the columns of an
+    extraction don't depend on its time range; a variable never logged has none.
 
     Only distinct (system, variable) pairs reach the driver, to fix the schema of
     the wide frame. Columns are named by ``names`` or by the variable, prefixed
@@ -145,10 +143,6 @@ def discover_columns(
     found = []
     for kind, table in S.KIND_TABLES.items():
         df = read_table(spark, root, table).where(selection(probe))
-        if t0 is not None:
-            df = df.where(F.col("ts_ns") >= t0)
-        if t1 is not None:
-            df = df.where((F.col("ts_ns") <= t1) if closed else (F.col("ts_ns") < t1))
         found.append(df.select("system", "variable", F.lit(kind).alias("kind")).distinct())
     rows = sorted(tuple(r) for r in stack(found).collect())
     by_name: dict[str, set] = {}
@@ -179,7 +173,10 @@ def align(
 ) -> DataFrame:
     """Full outer join on time of the given columns: one row per instant where
     any of them has a sample, each cell the lowest-seq sample there, nothing
-    filled; with ``localize`` a UTC ``ts`` column follows ``ts_ns``."""
+    filled; with ``localize`` a UTC ``ts`` column follows ``ts_ns``. Without columns
+    the frame is empty."""
+    if not columns:
+        return spark.createDataFrame([], "ts_ns long, ts timestamp" if localize else "ts_ns long")
     long = S.typed_samples(spark, root, columns, t0=t0, t1=t1, closed=closed)
     wide = to_wide(long, columns, on_duplicate="first")
     lead = ["ts_ns"] + ([ns_to_timestamp("ts_ns").alias("ts")] if localize else [])
@@ -203,7 +200,7 @@ def aligned_extract(
     """Signals of any value type found by pattern in the catalog, aligned on one
     time axis over a closed range."""
     resolved = [tuple(r) for r in resolve_variables(read_table(spark, root, "signal_catalog"), patterns).collect()]
-    columns = discover_columns(spark, root, resolved, names=names, t0=t0, t1=t1)
+    columns = discover_columns(spark, root, resolved, names=names)
     rank = {v: i for i, v in enumerate(names)}
     columns.sort(key=lambda c: (rank.get(c.variable, len(rank)), c.name))
     return align(spark, root, columns, t0, t1)
@@ -243,7 +240,7 @@ def group_aligned_extract(
         .select("system", F.col("name").alias("variable"))
         .distinct()
     )
-    columns = discover_columns(spark, root, [tuple(r) for r in resolved.collect()], t0=t0, t1=t1)
+    columns = discover_columns(spark, root, [tuple(r) for r in resolved.collect()])
     return align(spark, root, columns, t0, t1)
 
 

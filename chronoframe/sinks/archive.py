@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronoframe.functions.time import NS_PER_DAY, floor_div
 from chronoframe.sinks.versioned import path_exists
 
 DATA = "data"
@@ -73,23 +72,18 @@ def committed_runs(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def write_generation(
-    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int, *, file_span_ns: int = NS_PER_DAY
+    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int
 ) -> None:
     """Append ``frame`` (archive rows of the runs in ``runs``) as generation
     ``created_ns``, then commit every run of ``runs``, including runs without rows.
 
-    Rows are hash-partitioned on (run, phase, day of ``ts_ns``) before the
-    write: a long run or phase is spread over as many tasks as it spans days
-    instead of landing in one, each task writes one file per phase folder it
-    holds, and no sampling pass over the rows is needed. A day of one phase
-    makes files of a useful size even for a densely logged measurement.
+    Rows are rebalanced on (run, phase) before the write: Spark sizes the tasks by
+    the data, joins small phases into one task and splits a long or densely logged one
+    over several.
     """
     rows = frame.withColumn("created_ns", F.lit(created_ns).cast("long"))
-    # An explicit task count: adaptive execution would otherwise fold a small
-    # generation into one task that opens every partition folder in turn.
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
     (
-        rows.repartition(tasks, *PARTITIONS, floor_div("ts_ns", file_span_ns))
+        rows.hint("rebalance", *PARTITIONS)
         .write.mode("append")
         .partitionBy(*PARTITIONS)
         # Tasks move their files into place themselves instead of one serial

@@ -40,12 +40,15 @@ _VERSION_SCHEMA = T.StructType(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 
-    When the session names none (a local session, a test), a fresh folder is
-    made and set as the session's checkpoint folder.
+    Only a session inside one process may name none: it gets a fresh temporary
+    folder. On a cluster every machine would write to its own disk, so there the
+    setting is required.
     """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="chronoframe-"))
         d = sc.getCheckpointDir()
     return d
@@ -107,25 +110,31 @@ def current_version(spark: SparkSession, root: str) -> Optional[str]:
     return None if row is None else row["version"]
 
 
-def is_committed(spark: SparkSession, root: str, version: str) -> bool:
-    """Whether ``version`` has been committed at ``root``."""
+def is_committed(spark: SparkSession, root: str, prefix: str) -> bool:
+    """Whether a version whose name starts with ``prefix`` has been committed at ``root``."""
     log_path = os.path.join(root, VERSIONS)
     if not path_exists(spark, log_path):
         return False
     log = spark.read.schema(_VERSION_SCHEMA).parquet(log_path)
-    return not log.where(F.col("version") == version).isEmpty()
+    return not log.where(F.col("version").startswith(prefix)).isEmpty()
+
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint across restarts. Batch
+    numbers start again with every new checkpoint, so they name a batch only with it."""
+    return spark.read.schema("id string").json(os.path.join(checkpoint, "metadata")).first()["id"]
 
 
 BATCHES = "batches"
 _BATCH_SCHEMA = T.StructType(
-    [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+    [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()), T.StructField("query", T.StringType())]
 )
 
 
-def append_batch_once(df: DataFrame, root: str, epoch: int) -> bool:
-    """Append the output of micro-batch ``epoch`` to the table at ``root`` unless
-    that epoch was already committed (a replay after a restart). Returns whether
-    anything was written.
+def append_batch_once(df: DataFrame, root: str, epoch: int, query: str) -> bool:
+    """Append the output of micro-batch ``epoch`` of the streaming query ``query`` to
+    the table at ``root`` unless that batch was already committed (a replay after a
+    restart). Returns whether anything was written.
 
     Each attempt writes its own folder and is committed afterwards, so a failed
     attempt leaves nothing visible and a replayed epoch is never added twice.
@@ -133,12 +142,12 @@ def append_batch_once(df: DataFrame, root: str, epoch: int) -> bool:
     spark = df.sparkSession
     log_path = os.path.join(root, "_batches")
     if path_exists(spark, log_path):
-        done = spark.read.schema(_BATCH_SCHEMA).parquet(log_path).where(F.col("epoch") == epoch)
+        done = spark.read.schema(_BATCH_SCHEMA).parquet(log_path).where((F.col("epoch") == epoch) & (F.col("query") == query))
         if not done.isEmpty():
             return False
     attempt = uuid.uuid4().hex[:12]
     df.write.mode("errorifexists").parquet(os.path.join(root, BATCHES, f"epoch={epoch}", f"attempt={attempt}"))
-    spark.createDataFrame([(epoch, attempt)], _BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    spark.createDataFrame([(epoch, attempt, query)], _BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
     return True
 
 
@@ -150,9 +159,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     if not path_exists(spark, log_path) or not path_exists(spark, data):
         return spark.createDataFrame([], schema)
     commits = (
-        spark.read.schema(_BATCH_SCHEMA).parquet(log_path).groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        spark.read.schema(_BATCH_SCHEMA).parquet(log_path).groupBy("query", "epoch").agg(F.min("attempt").alias("attempt"))
     )
-    full = T.StructType(list(schema.fields) + list(_BATCH_SCHEMA.fields))
+    full = T.StructType(list(schema.fields) + [_BATCH_SCHEMA["epoch"], _BATCH_SCHEMA["attempt"]])
     rows = spark.read.schema(full).option("basePath", data).parquet(data)
     return rows.join(commits, ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
 

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chronoframe.sinks.versioned import path_exists
+
 _SAMPLE_KEYS = [
     T.StructField("system", T.StringType()),
     T.StructField("variable", T.StringType()),
@@ -88,10 +90,10 @@ class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     p = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(p):
+    if path_exists(spark, p):
         return p
     return os.path.join(root, name)
 
@@ -108,18 +110,18 @@ def _loose(t: T.DataType) -> T.DataType:
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Raise :class:`SchemaMismatch` unless the stored files carry exactly the declared
-    columns and types. Only Parquet footers are read."""
-    stored = spark.read.parquet(path).schema
-    got = {f.name: _loose(f.dataType) for f in stored.fields}
+    """Raise :class:`SchemaMismatch` unless every stored file carries exactly the
+    declared columns and types. Only Parquet footers are read."""
     want = {f.name: _loose(f.dataType) for f in schema.fields}
-    missing = sorted(set(want) - set(got))
-    extra = sorted(set(got) - set(want))
-    wrong = sorted(n for n in want if n in got and got[n] != want[n])
-    if missing or extra or wrong:
-        raise SchemaMismatch(
-            f"{path}: missing {missing}, unexpected {extra}, wrong type {wrong}"
-        )
+    for file in spark.read.schema(schema).parquet(path).inputFiles():
+        got = {f.name: _loose(f.dataType) for f in spark.read.parquet(file).schema.fields}
+        missing = sorted(set(want) - set(got))
+        extra = sorted(set(got) - set(want))
+        wrong = sorted(n for n in want if n in got and got[n] != want[n])
+        if missing or extra or wrong:
+            raise SchemaMismatch(
+                f"{file}: missing {missing}, unexpected {extra}, wrong type {wrong}"
+            )
 
 
 def read_table(spark: SparkSession, root: str, name: str, *, strict: bool = False) -> DataFrame:
@@ -127,7 +129,7 @@ def read_table(spark: SparkSession, root: str, name: str, *, strict: bool = Fals
 
     With ``strict=True`` the stored schema is checked first and a mismatch raises.
     """
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     schema = SCHEMAS[name]
     if strict:
         check_schema(spark, path, schema)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronoframe.operators.align import WideColumn, selection
 from chronoframe.operators.asof import state_at
-from chronoframe.sinks.versioned import append_batch_once, read_batches
+from chronoframe.sinks.versioned import append_batch_once, query_id, read_batches
 from chronoframe.streaming.archive import LANDED_SCHEMA
 
 OUTPUT_SCHEMA = T.StructType(
@@ -47,18 +47,19 @@ def start_state_annotation(
     """Start tagging ``measurement`` samples with ``states``. ``samples`` is a
     streaming frame in the landed layout of :mod:`chronoframe.streaming.archive`."""
     states = list(states)
-    wanted = samples.where(selection([measurement, *states]))
+    # state keeps every number seen, so that a re-delivery in a later batch isn't written again
+    wanted = samples.where(selection([measurement, *states])).dropDuplicates(["seq", "system", "variable"])
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        append_batch_once(batch.where(selection(states)), landing, epoch)
+        query = query_id(spark, checkpoint)
+        append_batch_once(batch.where(selection(states)), landing, epoch, query)
         landed = read_batches(spark, landing, LANDED_SCHEMA)
         rows = (
             batch.where(selection([measurement]))
-            .dropDuplicates(["seq"])
             .select("seq", "ts_ns", F.col(measurement.value_col).alias(measurement.name))
         )
         tags = state_at(rows, landed, states)
-        append_batch_once(rows.join(tags, "ts_ns", "left"), sink, epoch)
+        append_batch_once(rows.join(tags, "ts_ns", "left"), sink, epoch, query)
 
     writer = wanted.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:

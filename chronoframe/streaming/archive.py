@@ -29,7 +29,7 @@ from chronoframe.functions.time import NS_PER_HOUR, timestamp_to_ns
 from chronoframe.operators.align import selection
 from chronoframe.plans.archive import ARCHIVE_MEASUREMENT, ARCHIVE_STATES, archivable_runs, archive_frame
 from chronoframe.sinks import archive as A
-from chronoframe.sinks.versioned import append_batch_once, read_batches
+from chronoframe.sinks.versioned import append_batch_once, query_id, read_batches
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -40,10 +40,14 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("value_double", T.DoubleType()),
         T.StructField("value_string", T.StringType()),
         T.StructField("logged_ns", T.LongType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
-CLOCK_SCHEMA = T.StructType([T.StructField("logged_ns", T.LongType())])
+#: The tables a stream is made of. Each has a logging clock of its own.
+SOURCES = ("scalar", "state")
+
+CLOCK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("logged_ns", T.LongType())])
 
 ARCHIVED_COLUMNS = [ARCHIVE_MEASUREMENT, *ARCHIVE_STATES]
 
@@ -56,12 +60,14 @@ def typed_stream(scalar: DataFrame, states: DataFrame) -> DataFrame:
         F.when(~F.isnan("value"), F.col("value")).alias("value_double"),
         F.lit(None).cast("string").alias("value_string"),
         timestamp_to_ns("logged_at").alias("logged_ns"),
+        F.lit("scalar").alias("source"),
     )
     t = states.select(
         "system", "variable", "ts_ns", "seq",
         F.lit(None).cast("double").alias("value_double"),
         F.col("value").alias("value_string"),
         timestamp_to_ns("logged_at").alias("logged_ns"),
+        F.lit("state").alias("source"),
     )
     return s.unionByName(t)
 
@@ -113,6 +119,30 @@ def archive_due_runs(
     return written
 
 
+def _clocks(landing: str) -> str:
+    return os.path.join(landing, "_clock")
+
+
+def _samples(landing: str) -> str:
+    return os.path.join(landing, "samples")
+
+
+def archive_landed(
+    spark: SparkSession, root: str, archive: str, landing: str, *, ended: bool = False, hold_ns: int = 72 * NS_PER_HOUR
+) -> int:
+    """Archive the runs that are due by what has landed; returns their number.
+
+    Runs follow the slowest source. With ``ended`` all sources are known to be
+    complete, and the newest clock counts."""
+    clocks = read_batches(spark, _clocks(landing), CLOCK_SCHEMA).groupBy("source").agg(F.max("logged_ns").alias("t")).collect()
+    seen = {r["source"]: r["t"] for r in clocks if r["t"] is not None}
+    if not seen or (not ended and len(seen) < len(SOURCES)):
+        return 0
+    now = max(seen.values()) if ended else min(seen.values())
+    landed = read_batches(spark, _samples(landing), LANDED_SCHEMA)
+    return archive_due_runs(spark, root, archive, landed, clock_ns=now, hold_ns=hold_ns)
+
+
 def start_archive_stream(
     spark: SparkSession,
     root: str,
@@ -127,21 +157,20 @@ def start_archive_stream(
     """Start archiving runs from ``samples``, a streaming frame in the landed
     layout (see :func:`typed_stream`); run and phase logs are read from ``root``.
 
-    Every sample moves the logging clock; only the archived variables are landed.
+    Every sample moves the logging clock of its source; only the archived variables
+    are landed. A run is due once the clocks of all sources have passed its cut-off, so
+    a source that lags behind delays runs but never leaves its samples out of them.
     """
-    clock_dir = os.path.join(landing, "_clock")
-    data_dir = os.path.join(landing, "samples")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
-            append_batch_once(batch.agg(F.max("logged_ns").alias("logged_ns")), clock_dir, epoch)
-            append_batch_once(batch.where(selection(ARCHIVED_COLUMNS)), data_dir, epoch)
+            query = query_id(spark, checkpoint)
+            append_batch_once(batch.groupBy("source").agg(F.max("logged_ns").alias("logged_ns")), _clocks(landing), epoch, query)
+            append_batch_once(batch.where(selection(ARCHIVED_COLUMNS)), _samples(landing), epoch, query)
         finally:
             batch.unpersist()
-        m = read_batches(spark, clock_dir, CLOCK_SCHEMA).agg(F.max("logged_ns")).first()[0]
-        landed = read_batches(spark, data_dir, LANDED_SCHEMA)
-        archive_due_runs(spark, root, archive, landed, clock_ns=m, hold_ns=hold_ns)
+        archive_landed(spark, root, archive, landing, hold_ns=hold_ns)
 
     writer = samples.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:

@@ -3,7 +3,7 @@
 Samples arrive in logging order (``logged_at``). A sample counts towards its
 bucket only if it was logged before the bucket closed plus the allowance;
 later samples of the bucket are counted as dropped. Each bucket is emitted
-exactly once, when the logging clock has passed the bucket end plus ``hold``
+exactly once (samples logged after that go to :func:`samples_after_hold`), when the logging clock has passed the bucket end plus ``hold``
 (which should cover the longest logging delay, so the dropped count is final).
 
 The per-bucket state is a handful of numbers kept by ``applyInPandasWithState``
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -79,6 +79,19 @@ def _bucket_state(hold_ns: int):
     return update
 
 
+def _after_hold(anchor: int, step_ns: int, hold_ns: int) -> Column:
+    start = bucket_start(bucket_of("ts_ns", anchor, step_ns), anchor, step_ns)
+    return timestamp_to_ns("logged_at") >= start + F.lit(step_ns + hold_ns)
+
+
+def samples_after_hold(
+    samples: DataFrame, *, system: str, variable: str, anchor: int, step_ns: int = 300 * NS_PER_SECOND, hold_ns: int = 72 * NS_PER_HOUR
+) -> DataFrame:
+    """The samples that :func:`stream_bucket_means` leaves out because they were
+    logged after their bucket was emitted; write them to a table of their own."""
+    return samples.where((F.col("system") == system) & (F.col("variable") == variable) & _after_hold(anchor, step_ns, hold_ns))
+
+
 def stream_bucket_means(
     samples: DataFrame,
     *,
@@ -100,6 +113,8 @@ def stream_bucket_means(
         samples.where((F.col("system") == system) & (F.col("variable") == variable))
         .withWatermark("logged_at", dedupe_delay)
         .dropDuplicatesWithinWatermark(["seq"])
+        # after the watermark, which these samples move as well
+        .where(~_after_hold(anchor, step_ns, hold_ns))
     )
     b = bucket_of("ts_ns", anchor, step_ns)
     staged = rows.select(

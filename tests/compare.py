@@ -30,8 +30,7 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _norm(v):
-    """Comparable form of a cell. pandas shows a null double as NaN, so NaN and
-    null compare equal here."""
+    """Comparable form of a cell; NaN and null stay different."""
     if isinstance(v, np.ndarray) and v.ndim == 0:
         v = v.item()
     if hasattr(v, "asDict"):
@@ -40,8 +39,10 @@ def _norm(v):
         return [_norm(x) for x in v]
     if isinstance(v, dict):
         return {k: _norm(x) for k, x in sorted(v.items())}
-    if v is None or pd.isna(v):
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (float, np.floating)) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (pd.Timestamp, np.datetime64, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
