@@ -1,9 +1,10 @@
 """As-of lookups: which value of a variable was in force at an instant.
 
 State variables are logged on change and hold until their next sample, while a
-measurement is valid only at its own instant. Tagging measurements with state is
-an as-of join; here it is a merge on time followed by a blocked forward carry
-(:mod:`chronoframe.operators.fill`), so no side has to fit in one task.
+measurement is valid only at its own instant. The few state changes are filled
+forward by themselves (:mod:`chronoframe.operators.fill`) and become intervals;
+measurements are read once and meet the interval they fall in
+(:mod:`chronoframe.operators.intervals`), so no side has to fit in one task.
 
 Ties are ordered by ``(ts_ns, seq)``: of two state samples at one instant the one
 with the higher ``seq`` is the later, and a state set at ``t`` applies at ``t``.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.operators.align import VALUE_COLUMNS, WideColumn, selection, to_wide
 from chronoframe.operators.fill import DEFAULT_BLOCK_NS, Carry, carry
+from chronoframe.operators.intervals import interval_join
 
 
 def latest_sample(
@@ -83,7 +85,8 @@ def annotate_state(
 ) -> DataFrame:
     """Merge measurement rows with state samples and carry the states forward.
 
-    ``rows`` has ``ts_ns`` and measurement columns, one row per instant.
+    ``rows`` has ``ts_ns`` and measurement columns, one row per instant (any number
+    without ``include_state_instants``).
     ``states`` are typed long samples (see :func:`chronoframe.operators.align.typed`).
     The result has one row per distinct instant among ``rows`` and, with
     ``include_state_instants``, the state samples; measurement columns are null
@@ -100,39 +103,20 @@ def annotate_state(
         st = st.where(F.col("ts_ns") < F.lit(t1))
     if t0 is not None:
         st = st.where(F.col("ts_ns") >= F.lit(t0)).unionByName(seed_samples(states, state_columns, t0))
-    state_frame = to_wide(
-        st, state_columns, on_duplicate="latest", extra_aggs=[F.lit(True).alias("_event")]
-    )
     names = [c.name for c in state_columns]
-    left = rows.select("ts_ns", *measure_cols, *[F.lit(None).cast(_type_of(c)).alias(c.name) for c in state_columns],
-                       F.lit(False).alias("_event"), F.lit(True).alias("_is_row"))
-    right = state_frame.select(
-        "ts_ns", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in measure_cols], *names, "_event",
-        F.lit(False).alias("_is_row"),
-    )
-    merged = (
-        left.unionByName(right)
-        .groupBy("ts_ns")
-        .agg(
-            *[F.max(c).alias(c) for c in measure_cols],
-            *[F.max(c).alias(c) for c in names],
-            F.max("_event").alias("_event"),
-            F.max("_is_row").alias("_is_row"),
-        )
-    )
-    filled = carry(merged, [Carry(n, n) for n in names], block_ns=block_ns)
+    changes = to_wide(st, state_columns, on_duplicate="latest").withColumn("_t", F.col("ts_ns"))
+    in_force = carry(
+        changes, [*[Carry(n, n) for n in names], Carry("_t", "_until", reverse=True, strict=True)], block_ns=block_ns
+    ).select(F.col("ts_ns").alias("_since"), "_until", *names)
+    event = F.coalesce(F.col("_since") == F.col("ts_ns"), F.lit(False)).alias("_event")
+    tagged = interval_join(rows, in_force, start="_since", end="_until", how="left").select("ts_ns", *measure_cols, *names, event)
+    if include_state_instants:
+        at_changes = in_force.select(F.col("_since").alias("ts_ns"), *names, F.lit(True).alias("_event"))
+        both = tagged.unionByName(at_changes, allowMissingColumns=True)
+        tagged = both.groupBy("ts_ns").agg(*[F.max(c).alias(c) for c in (*measure_cols, *names, "_event")])
     if t0 is not None:
-        filled = filled.where(F.col("ts_ns") >= F.lit(t0))
-    if not include_state_instants:
-        filled = filled.where(F.col("_is_row"))
-    out_cols = ["ts_ns", *measure_cols, *names]
-    if event_col:
-        out_cols.append(F.col("_event").alias(event_col))
-    return filled.select(*out_cols)
-
-
-def _type_of(col: WideColumn) -> str:
-    return {"double": "double", "long": "bigint", "string": "string", "vector": "array<double>"}[col.kind]
+        tagged = tagged.where(F.col("ts_ns") >= F.lit(t0))
+    return tagged.select("ts_ns", *measure_cols, *names, *([F.col("_event").alias(event_col)] if event_col else []))
 
 
 def state_at(

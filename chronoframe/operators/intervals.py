@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoframe.functions.time import NS_PER_HOUR, floor_div
@@ -71,6 +71,19 @@ def interval_join(
     return joined.drop("_pblk", "_iblk")
 
 
+def next_mark(points: DataFrame, marks: DataFrame, *, number: str, point_time: str = "ts_ns") -> DataFrame:
+    """Add column ``number``: which of the ``marks`` is the first at or after each point.
+
+    ``marks`` is a small table of instants ``_at`` numbered ``_no`` from 1 in order of
+    time. Null after the last mark."""
+    w = Window.orderBy("_no")
+    after = marks.select(
+        (F.col("_at") + 1).alias("_from"), (F.lead("_at").over(w) + 1).alias("_to"), F.lead("_no").over(w).alias(number), F.lit(True).alias("_past")
+    )
+    placed = interval_join(points, after, point_time=point_time, start="_from", end="_to", how="left")
+    return placed.withColumn(number, F.when(F.col("_past").isNull(), 1).otherwise(F.col(number))).drop("_from", "_to", "_past")
+
+
 def run_of_points(
     points: DataFrame,
     runs: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chronoframe.functions.time import NS_PER_HOUR, bucket_of
 from chronoframe.functions.values import elements_nan_to_null, nan_to_null
 from chronoframe.operators.dedupe import distinct_samples
-from chronoframe.operators.intervals import interval_join
+from chronoframe.operators.intervals import interval_join, next_mark
 from chronoframe.plans import params as P
 from chronoframe.sources.tables import read_table
 
@@ -54,12 +54,8 @@ def delivery_conditions(spark: SparkSession, root: str) -> DataFrame:
     """
     starts = _deliveries(spark, root).groupBy("run_id").agg(F.min("start_ns").alias("_at"))
     # one row per run: small enough for a single window partition
-    by_time = Window.orderBy("_at", "run_id")
-    starts = starts.select("run_id", "_at", F.row_number().over(by_time).alias("_run"), F.lead("_at").over(by_time).alias("_later"))
-    n_runs = starts.count()
-    after = starts.select((F.col("_at") + 1).alias("_from"), (F.col("_later") + 1).alias("_to"), F.col("_run").alias("_slot"))
-    placed = interval_join(_all_samples(spark, root), after, start="_from", end="_to", how="left")
-    placed = placed.withColumn("_slot", F.coalesce("_slot", F.lit(0)) + 1).where(F.col("_slot") <= n_runs)
+    starts = starts.withColumn("_no", F.row_number().over(Window.orderBy("_at", "run_id")))
+    placed = next_mark(_all_samples(spark, root), starts.select("_at", "_no"), number="_slot").where(F.col("_slot").isNotNull())
     signal = ["kind", *KEYS]
     last = placed.groupBy(*signal, "_slot").agg(
         F.max_by(F.struct("ts_ns", *VALUES), F.struct("ts_ns", "seq")).alias("_s")
@@ -68,9 +64,9 @@ def delivery_conditions(spark: SparkSession, root: str) -> DataFrame:
     slots = Window.partitionBy(*signal).orderBy("_slot")
     before, value = F.lag("_s").over(slots), F.struct(*[F.col(f"_s.{v}") for v in VALUES])
     changed = F.when(before.isNotNull(), ~value.eqNullSafe(F.struct(*[before[v].alias(v) for v in VALUES])))
-    until = F.coalesce(F.lead("_slot").over(slots) - 1, F.lit(n_runs))
+    until = F.coalesce(F.lead("_slot").over(slots) - 1, F.lit(starts.count()))
     held = last.select("*", changed.alias("_new"), until.alias("_until")).withColumn("_run", F.explode(F.sequence("_slot", "_until")))
-    return held.join(starts.select("run_id", "_run"), "_run").select(
+    return held.join(starts.select("run_id", F.col("_no").alias("_run")), "_run").select(
         "run_id", *signal, "_s.*", F.when(F.col("_run") == F.col("_slot"), F.col("_new")).otherwise(F.lit(False)).alias("changed")
     )
 

@@ -150,5 +150,6 @@ def read_archive(
             current = current.where(F.col("run_id").isin(ids))
             rows = rows.where(F.col("run_id").isin(ids))
     out = rows.join(current.select("run_id", "created_ns"), ["run_id", "created_ns"], "left_semi")
-    order = [c.name for c in BASE_SCHEMA.fields] + [c for c in schema.fieldNames() if c not in BASE_SCHEMA.fieldNames()]
+    known, stored = BASE_SCHEMA.fieldNames(), schema.fieldNames()
+    order = [c for c in known if c in stored] + [c for c in stored if c not in known]
     return out.select(*order)

@@ -8,9 +8,7 @@ no later than ``end_ns + hold``, exactly once - the archive's commit log is the
 record of what is done, so a restart re-derives the due runs and skips the
 archived ones.
 
-Usually no sample relevant to a due run was logged after the earliest cut-off of
-the runs due together, and all of them are archived in one pass; otherwise each
-run is archived from its own cut-off.
+Runs due together are archived in one pass, each from its own cut-off.
 """
 
 from __future__ import annotations
@@ -25,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chronoframe.functions.time import NS_PER_HOUR, timestamp_to_ns
+from chronoframe.functions.time import NS_PER_HOUR
 from chronoframe.operators.align import selection
-from chronoframe.plans.archive import ARCHIVE_MEASUREMENT, ARCHIVE_STATES, archivable_runs, archive_frame
+from chronoframe.plans.archive import ARCHIVE_MEASUREMENT, ARCHIVE_STATES, archivable_runs, archive_frame_as_known
 from chronoframe.sinks import archive as A
 from chronoframe.sinks.versioned import append_batch_once, query_id, read_batches
 
@@ -52,26 +50,6 @@ CLOCK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructFi
 ARCHIVED_COLUMNS = [ARCHIVE_MEASUREMENT, *ARCHIVE_STATES]
 
 
-def typed_stream(scalar: DataFrame, states: DataFrame) -> DataFrame:
-    """Union of scalar and string sample streams in the landed layout (NaN stays
-    as logged; the archive frame treats it as missing)."""
-    s = scalar.select(
-        "system", "variable", "ts_ns", "seq",
-        F.when(~F.isnan("value"), F.col("value")).alias("value_double"),
-        F.lit(None).cast("string").alias("value_string"),
-        timestamp_to_ns("logged_at").alias("logged_ns"),
-        F.lit("scalar").alias("source"),
-    )
-    t = states.select(
-        "system", "variable", "ts_ns", "seq",
-        F.lit(None).cast("double").alias("value_double"),
-        F.col("value").alias("value_string"),
-        timestamp_to_ns("logged_at").alias("logged_ns"),
-        F.lit("state").alias("source"),
-    )
-    return s.unionByName(t)
-
-
 def archive_due_runs(
     spark: SparkSession,
     root: str,
@@ -97,26 +75,11 @@ def archive_due_runs(
         .join(done, "run_id", "left_anti")
         .select("run_id", "start_ns", "end_ns")
     )
-    ends = sorted(r[0] for r in due.select("end_ns").distinct().collect())
-    if not ends:
+    if due.isEmpty():
         return 0
-    # A sample matters to every due run ending after it; the first of those has
-    # the earliest cut-off. If no sample is logged after that cut-off, every due
-    # run sees all the samples that matter to it and one pass archives them all.
-    cut_of = F.lit(None).cast("long")
-    for e in reversed(ends):
-        cut_of = F.when(F.col("ts_ns") < F.lit(e), F.lit(e + hold_ns)).otherwise(cut_of)
-    late = landed.where((F.col("ts_ns") < F.lit(ends[-1])) & (F.col("logged_ns") > cut_of))
-    if late.isEmpty():
-        A.write_generation(archive_frame(spark, root, due, source=landed), archive, due, clock())
-        return due.count()
-    written = 0
-    for row in due.orderBy("end_ns").collect():
-        one = due.where(F.col("run_id") == row["run_id"])
-        source = landed.where(F.col("logged_ns") <= row["end_ns"] + hold_ns)
-        A.write_generation(archive_frame(spark, root, one, source=source), archive, one, clock())
-        written += 1
-    return written
+    n_due = due.count()
+    A.write_generation(archive_frame_as_known(landed, due, hold_ns), archive, due, clock())
+    return n_due
 
 
 def _clocks(landing: str) -> str:
@@ -155,7 +118,7 @@ def start_archive_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start archiving runs from ``samples``, a streaming frame in the landed
-    layout (see :func:`typed_stream`); run and phase logs are read from ``root``.
+    layout (see :func:`chronoframe.plans.archive.logged_samples`); run and phase logs are read from ``root``.
 
     Every sample moves the logging clock of its source; only the archived variables
     are landed. A run is due once the clocks of all sources have passed its cut-off, so

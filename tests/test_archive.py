@@ -171,3 +171,30 @@ def test_ingest_refuses_a_schema_mismatch(spark, scratch):
     )
     with pytest.raises(SchemaMismatch):
         IN.ingest_samples(spark, root, os.path.join(scratch, "o"))
+
+
+def test_refresh_rewrites_only_runs_with_late_samples(spark, sf0001, scratch):
+    root, archive = sf0001, os.path.join(scratch, "a")
+    AR.archive_runs(spark, root, archive, hold_ns=3_600_000_000_000, clock=lambda: 1)
+    report = AR.refresh_archive(spark, root, archive, clock=lambda: 2)
+    assert_frames_match(spark_frame(report), duck_query(root, AR.REFRESH_ARCHIVE_SQL))
+    rewritten = {r.run_id for r in report.where("rewritten").collect()}
+    rows = AR.read_archive(spark, root, archive)
+    assert {(r.run_id in rewritten, r.created_ns) for r in rows.select("run_id", "created_ns").distinct().collect()} <= {(True, 2), (False, 1)}
+    assert_frames_match(spark_frame(rows.drop("created_ns")), duck_query(root, AR.ARCHIVE_ROWS_SQL)[rows.drop("created_ns").columns])
+    assert AR.refresh_archive(spark, root, archive, clock=lambda: 3).where("rewritten").count() == 0
+
+
+def test_chosen_signals_are_archived_with_vectors(spark, sf0001, scratch):
+    root, archive = sf0001, os.path.join(scratch, "a")
+    AR.archive_selected(spark, root, archive)
+    rows = AR.read_selected(spark, archive).drop("created_ns")
+    want = duck_query(root, AR.SELECTED_SIGNALS_SQL)
+    assert_frames_match(spark_frame(rows), want)
+    assert AR.archive_selected(spark, root, archive).count() == 0
+    some = sorted(set(want["run_id"]))[:2]
+    AR.archive_selected(spark, root, archive + "b", runs=some, patterns=["%:PROFILE__"])
+    chosen = want[want["run_id"].isin(some) & want["variable"].str.match(r".*:PROFILE_.$")]
+    assert_frames_match(spark_frame(AR.read_selected(spark, archive + "b").drop("created_ns")), chosen)
+    AR.archive_selected(spark, root, archive + "c", patterns=["no such signal"])
+    assert AR.read_selected(spark, archive + "c").count() == 0

@@ -7,9 +7,10 @@ import pytest
 
 from chronoframe.functions.time import NS_PER_HOUR
 from chronoframe.plans import params as P
+from chronoframe.plans.archive import logged_samples
 from chronoframe.sinks import versioned
 from chronoframe.sources.tables import SCHEMAS
-from chronoframe.streaming.archive import archive_landed, start_archive_stream, typed_stream
+from chronoframe.streaming.archive import archive_landed, start_archive_stream
 from chronoframe.streaming.resample import samples_after_hold, stream_bucket_means
 from chronoframe.streaming.upsert import read_latest, start_latest_value_upsert
 
@@ -76,7 +77,7 @@ def test_archive_waits_for_the_slowest_source(spark, scratch, sf0001):
     scalar, states, archive, landing = (f"{scratch}/{n}" for n in ("scalar", "states", "archive", "landing"))
     land(spark, scalar, [sample(P.RING_CURRENT, 30, 1, 1.0, 30), sample("other", 30, 3, 1.0, 24 * 40)])
     land(spark, states, [sample(P.PHASE_MARKER, 29, 2, "LOAD", 30)], "state_samples")
-    samples = typed_stream(stream(spark, scalar), stream(spark, states, "state_samples"))
+    samples = logged_samples(stream(spark, scalar), stream(spark, states, "state_samples"))
     start_archive_stream(spark, sf0001, samples, archive, landing, f"{scratch}/check", trigger=NOW).awaitTermination()
     assert not versioned.path_exists(spark, archive)
     assert archive_landed(spark, sf0001, archive, landing, ended=True) > 0
