@@ -58,7 +58,7 @@ class LanguageModel:
         order = np.random.default_rng(seed).permutation(len(texts))
         apart = len(texts) // 5
         weights = self._fit([vectors[i] for i in order[apart:]], y[order[apart:]], rounds)
-        margins = np.array([(share * self.rarity[places]) @ weights[places] for places, share in (vectors[i] for i in order[:apart])]).reshape(apart, -1)
+        margins = np.array([(share * self.rarity[places]) @ weights[places] for places, share in (vectors[i] for i in order[:apart])]).reshape(apart, len(self.langs))
         self.temperature = calibrated(margins, y[order[:apart]])
         self.weights = (weights * self.rarity[:, None]).astype(np.float32)
         self.weights[PLACES] = 0

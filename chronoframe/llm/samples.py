@@ -20,7 +20,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, seed: int = 0)
     Null labels and texts are left out and a document counts once. Only the ids are sorted;
     the texts are then read for the ids drawn, whose number `rows` bounds."""
     drawn = (
-        labels.where("label is not null").dropDuplicates(["doc_id"])
+        labels.select("doc_id", "label").where("label is not null").dropDuplicates(["doc_id"])
         .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows)
     )
     texts = docs.select("doc_id", "text").where((F.length("text") > 0) & (F.length("text") <= LONGEST))
