@@ -109,7 +109,7 @@ def annotate_state(
         changes, [*[Carry(n, n) for n in names], Carry("_t", "_until", reverse=True, strict=True)], block_ns=block_ns
     ).select(F.col("ts_ns").alias("_since"), "_until", *names)
     event = F.coalesce(F.col("_since") == F.col("ts_ns"), F.lit(False)).alias("_event")
-    tagged = interval_join(rows, in_force, start="_since", end="_until", how="left").select("ts_ns", *measure_cols, *names, event)
+    tagged = interval_join(rows, in_force, start="_since", end="_until", how="left", newest=t1).select("ts_ns", *measure_cols, *names, event)
     if include_state_instants:
         at_changes = in_force.select(F.col("_since").alias("ts_ns"), *names, F.lit(True).alias("_event"))
         both = tagged.unionByName(at_changes, allowMissingColumns=True)
@@ -125,11 +125,12 @@ def state_at(
     state_columns: Sequence[WideColumn],
     *,
     t0: Optional[int] = None,
+    t1: Optional[int] = None,
     block_ns: int = DEFAULT_BLOCK_NS,
 ) -> DataFrame:
     """The state in force at each distinct instant of ``instants.ts_ns``: one row
     per instant with one column per state (see :func:`annotate_state`)."""
     pts = instants.select("ts_ns").distinct()
     return annotate_state(
-        pts, states, state_columns, t0=t0, event_col=None, include_state_instants=False, block_ns=block_ns
+        pts, states, state_columns, t0=t0, t1=t1, event_col=None, include_state_instants=False, block_ns=block_ns
     )

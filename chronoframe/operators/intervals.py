@@ -16,6 +16,7 @@ artificial end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Optional
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,13 +36,15 @@ def interval_join(
     closed_end: bool = False,
     block_ns: int = DEFAULT_INTERVAL_BLOCK_NS,
     how: str = "inner",
+    newest: Optional[int] = None,
 ) -> DataFrame:
     """Join each point to every interval containing it.
 
     Bounds are ``[start, end)`` by default and ``[start, end]`` with
     ``closed_end=True``; a null ``end`` is unbounded above. ``how`` is ``'inner'``
     (points outside every interval are dropped) or ``'left'`` (kept with null
-    interval columns). Interval columns must not clash with point columns.
+    interval columns). Interval columns must not clash with point columns. ``newest``
+    is an instant at or after every interval start; without it a small job finds one.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -54,7 +57,10 @@ def interval_join(
     # are both capped at it), so it is taken over every start, without the end
     # check: the bound then needs the start column only, and Spark prunes
     # whatever computes the ends (for validity intervals, a whole carry).
-    last_block = intervals.agg(F.max(floor_div(start, block_ns)).alias("b")).first()["b"]
+    if newest is not None:
+        last_block = newest // block_ns
+    else:
+        last_block = intervals.agg(F.max(floor_div(start, block_ns)).alias("b")).first()["b"]
     if last_block is None:
         empty = points.join(intervals, F.lit(False), how)
         return empty

@@ -44,8 +44,9 @@ def state_tagged_means(
     means = resample_mean(samples, t0, t1, step)
     # the centre of the last bucket may lie after t1
     last_centre = t0 + (t1 - 1 - t0) // step * step + step // 2
-    states = typed_samples(spark, root, RUN_AND_PHASE, t1=max(t1, last_centre + 1))
-    tags = state_at(means.select("ts_ns"), states, RUN_AND_PHASE, t0=t0)
+    until = max(t1, last_centre + 1)
+    states = typed_samples(spark, root, RUN_AND_PHASE, t1=until)
+    tags = state_at(means.select("ts_ns"), states, RUN_AND_PHASE, t0=t0, t1=until)
     return means.join(tags, "ts_ns", "left").select(
         "system", "variable", "bucket", "ts_ns", "mean_value", "n_values", "run_id", "phase"
     )
