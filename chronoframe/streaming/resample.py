@@ -1,139 +1,85 @@
 """Streaming fixed-step means by event time, with a lateness allowance.
 
-Samples arrive in logging order (``logged_at``). A sample counts towards its
-bucket only if it was logged before the bucket closed plus the allowance;
-later samples of the bucket are counted as dropped. Each bucket is emitted
-exactly once (samples logged after that go to :func:`samples_after_hold`), when the logging clock has passed the bucket end plus ``hold``
-(which should cover the longest logging delay, so the dropped count is final).
+A sample counts towards its bucket if it was logged before the bucket closed plus the
+allowance; later samples, however late they come, are only counted as dropped.
 
-The per-bucket state is a handful of numbers kept by ``applyInPandasWithState``
-with an event-time timeout on the ``logged_at`` watermark; re-deliveries are
-removed by ``dropDuplicatesWithinWatermark`` on ``seq``. Progress and state
-live in the checkpoint, so a restart neither loses nor double counts samples.
+Each micro-batch appends what it adds to the buckets it touches, one small row per bucket,
+and :func:`read_bucket_means` sums these up: one row per bucket at any time. Batches are
+committed once (:func:`append_batch_once`), so a restart neither loses nor double counts
+samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from chronoframe.functions.time import NS_PER_HOUR, NS_PER_SECOND, bucket_of, bucket_start, timestamp_to_ns
 from chronoframe.functions.values import nan_to_null
+from chronoframe.sinks.versioned import append_batch_once, query_id, read_batches
 
-OUTPUT_SCHEMA = T.StructType(
+PART_SCHEMA = T.StructType(
     [
         T.StructField("bucket", T.LongType()),
-        T.StructField("window_start_ns", T.LongType()),
-        T.StructField("mean_value", T.DoubleType()),
-        T.StructField("n_counted", T.LongType()),
-        T.StructField("n_dropped", T.LongType()),
-    ]
-)
-
-_STATE_SCHEMA = T.StructType(
-    [
         T.StructField("window_start_ns", T.LongType()),
         T.StructField("total", T.DoubleType()),
         T.StructField("n_values", T.LongType()),
         T.StructField("n_counted", T.LongType()),
         T.StructField("n_dropped", T.LongType()),
-        T.StructField("close_ms", T.LongType()),
     ]
 )
 
 
-def _bucket_state(hold_ns: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            ws, total, n_values, n_counted, n_dropped, _ = state.get
-            state.remove()
-            mean = total / n_values if n_values else None
-            yield pd.DataFrame(
-                [[key[0], ws, mean, n_counted, n_dropped]], columns=OUTPUT_SCHEMA.fieldNames()
-            )
-            return
-        if state.exists:
-            ws, total, n_values, n_counted, n_dropped, close_ms = state.get
-        else:
-            ws, total, n_values, n_counted, n_dropped, close_ms = None, 0.0, 0, 0, 0, None
-        for pdf in batches:
-            if ws is None and len(pdf):
-                ws = int(pdf["window_start_ns"].iloc[0])
-            counted = pdf["counted"].astype(bool)
-            vals = pdf.loc[counted, "v"].dropna()
-            total += float(vals.sum())
-            n_values += int(vals.size)
-            n_counted += int(counted.sum())
-            n_dropped += int((~counted).sum())
-        if close_ms is None:
-            close_ms = (ws + hold_ns) // 1_000_000
-        # A timeout may not lie behind the watermark.
-        state.update((ws, total, n_values, n_counted, n_dropped, close_ms))
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-
-    return update
-
-
-def _after_hold(anchor: int, step_ns: int, hold_ns: int) -> Column:
-    start = bucket_start(bucket_of("ts_ns", anchor, step_ns), anchor, step_ns)
-    return timestamp_to_ns("logged_at") >= start + F.lit(step_ns + hold_ns)
-
-
-def samples_after_hold(
-    samples: DataFrame, *, system: str, variable: str, anchor: int, step_ns: int = 300 * NS_PER_SECOND, hold_ns: int = 72 * NS_PER_HOUR
-) -> DataFrame:
-    """The samples that :func:`stream_bucket_means` leaves out because they were
-    logged after their bucket was emitted; write them to a table of their own."""
-    return samples.where((F.col("system") == system) & (F.col("variable") == variable) & _after_hold(anchor, step_ns, hold_ns))
+def bucket_parts(samples: DataFrame, anchor: int, step_ns: int, allowance_ns: int) -> DataFrame:
+    """Sum and counts that ``samples``, free of re-deliveries, add to each bucket."""
+    bucket = bucket_of("ts_ns", anchor, step_ns)
+    start = bucket_start(bucket, anchor, step_ns)
+    counted = timestamp_to_ns("logged_at") < start + F.lit(step_ns + allowance_ns)
+    rows = samples.select(
+        bucket.alias("bucket"), start.alias("window_start_ns"), counted.alias("counted"), F.when(counted, nan_to_null("value")).alias("v")
+    )
+    return rows.groupBy("bucket", "window_start_ns").agg(
+        F.sum("v").alias("total"),
+        F.count("v").alias("n_values"),
+        F.count_if("counted").alias("n_counted"),
+        F.count_if(~F.col("counted")).alias("n_dropped"),
+    )
 
 
-def stream_bucket_means(
+def start_bucket_means(
     samples: DataFrame,
+    sink: str,
+    checkpoint: str,
     *,
     system: str,
     variable: str,
     anchor: int,
     step_ns: int = 300 * NS_PER_SECOND,
     allowance_ns: int = NS_PER_HOUR,
-    hold_ns: int = 72 * NS_PER_HOUR,
-    dedupe_delay: str = "10 minutes",
-) -> DataFrame:
-    """Streaming bucket means of one variable (see the module docstring).
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start keeping the bucket means of one variable at ``sink``.
 
     ``samples`` is a streaming DataFrame of scalar samples with ``logged_at``.
-    The logging clock (the watermark) follows the samples of the variable itself.
-    Returns a streaming DataFrame to be written in append mode.
-    """
-    rows = (
-        samples.where((F.col("system") == system) & (F.col("variable") == variable))
-        .withWatermark("logged_at", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        # after the watermark, which these samples move as well
-        .where(~_after_hold(anchor, step_ns, hold_ns))
-    )
-    b = bucket_of("ts_ns", anchor, step_ns)
-    staged = rows.select(
-        b.alias("bucket"),
-        bucket_start(b, anchor, step_ns).alias("window_start_ns"),
-        "logged_at",
-        "value",
-    )
-    staged = staged.select(
-        "bucket",
-        "window_start_ns",
-        "logged_at",
-        (timestamp_to_ns("logged_at") < F.col("window_start_ns") + F.lit(step_ns + allowance_ns)).alias("counted"),
-        nan_to_null("value").alias("v"),
-    )
-    return staged.groupBy("bucket").applyInPandasWithState(
-        _bucket_state(step_ns + hold_ns),
-        OUTPUT_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    Re-deliveries are recognised by ``seq`` over the whole life of the checkpoint: its
+    state keeps every number seen, because a bound on it would drop late samples."""
+    spark = samples.sparkSession
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        append_batch_once(bucket_parts(batch, anchor, step_ns, allowance_ns), sink, epoch, query_id(spark, checkpoint))
+
+    wanted = samples.where((F.col("system") == system) & (F.col("variable") == variable)).dropDuplicates(["seq"])
+    writer = wanted.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def read_bucket_means(spark: SparkSession, sink: str) -> DataFrame:
+    """The means so far: one row per bucket that has any sample, counted or dropped.
+    ``mean_value`` is null without a counted value."""
+    parts = read_batches(spark, sink, PART_SCHEMA)
+    sums = parts.groupBy("bucket", "window_start_ns").agg(*[F.sum(c).alias(c) for c in PART_SCHEMA.fieldNames()[2:]])
+    return sums.select("bucket", "window_start_ns", F.try_divide("total", "n_values").alias("mean_value"), "n_counted", "n_dropped")

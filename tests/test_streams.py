@@ -11,7 +11,7 @@ from chronoframe.plans.archive import logged_samples
 from chronoframe.sinks import versioned
 from chronoframe.sources.tables import SCHEMAS
 from chronoframe.streaming.archive import archive_landed, start_archive_stream
-from chronoframe.streaming.resample import samples_after_hold, stream_bucket_means
+from chronoframe.streaming.resample import read_bucket_means, start_bucket_means
 from chronoframe.streaming.upsert import read_latest, start_latest_value_upsert
 
 START = dt.datetime(2026, 3, 2)
@@ -59,18 +59,21 @@ def test_upsert_survives_a_stop_between_write_and_commit(spark, scratch, monkeyp
     assert latest(spark, table) == [("a", 1, 1.0, 1)]
 
 
-def test_bucket_is_emitted_once_and_later_samples_are_given_apart(spark, scratch):
+def test_bucket_means_count_late_samples_as_dropped_however_late(spark, scratch):
     source, sink = f"{scratch}/in", f"{scratch}/out"
-    options = dict(system=P.MAIN, variable="a", anchor=P.SPAN_T0, step_ns=NS_PER_HOUR, hold_ns=3 * NS_PER_HOUR)
-    land(spark, source, [sample("a", 0.5, 1, 2.0, 1)])
-    means = stream_bucket_means(stream(spark, source), **options)
-    for rows in ([sample("a", 9, 2, 0.0, 20)], [sample("a", 9, 3, 0.0, 21)], [sample("a", 0.6, 4, 9.0, 21)], [sample("a", 30, 5, 0.0, 60)], [sample("a", 30, 6, 0.0, 61)]):
-        land(spark, source, rows)
-        means.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/check").trigger(**NOW).start(sink).awaitTermination()
-    found = [tuple(r) for r in spark.read.schema(means.schema).parquet(sink).where("bucket = 0").collect()]
-    assert found == [(0, P.SPAN_T0, 2.0, 1, 0)]
-    apart = samples_after_hold(spark.read.schema(SCHEMAS["scalar_samples"]).parquet(source), **options)
-    assert {r.seq for r in apart.collect()} == {2, 3, 4, 5, 6}
+    run = lambda: start_bucket_means(
+        stream(spark, source), sink, f"{scratch}/check", system=P.MAIN, variable="a", anchor=P.SPAN_T0, step_ns=NS_PER_HOUR, trigger=NOW
+    ).awaitTermination()
+    means = lambda: sorted(tuple(r) for r in read_bucket_means(spark, sink).collect())
+    # an hour's bucket that starts at 0 takes samples logged before 2
+    land(spark, source, [sample("a", 0.5, 1, 2.0, 1), sample("a", 0.5, 1, 2.0, 1), sample("b", 0.5, 9, 5.0, 1)])
+    run()
+    assert means() == [(0, P.SPAN_T0, 2.0, 1, 0)]
+    land(spark, source, [sample("a", 9, 2, float("nan"), 9), sample("a", 9.5, 3, None, 500)])
+    run()
+    land(spark, source, [sample("a", 0.6, 4, 4.0, 1.9), sample("a", 0.7, 5, 9.0, 2), sample("a", 0.8, 6, 9.0, 900), sample("a", 0.5, 1, 2.0, 1)])
+    run()
+    assert means() == [(0, P.SPAN_T0, 3.0, 2, 2), (9, P.SPAN_T0 + 9 * NS_PER_HOUR, None, 1, 1)]
 
 
 def test_archive_waits_for_the_slowest_source(spark, scratch, sf0001):
