@@ -33,16 +33,16 @@ def first_per_timestamp(
 ) -> DataFrame:
     """Keep the row with the lowest ``order`` value for each key.
 
-    Written as an aggregate (``min_by`` over a struct of the other columns), so
-    map-side partial aggregation collapses repeats before the shuffle, instead of
-    a ``row_number`` window that would sort every row.
+    Written as an aggregate with one ``min_by`` per column: repeats collapse before the
+    shuffle, and with numbers only Spark hashes the rows, where a struct of the columns
+    or a ``row_number`` window would make it sort them. Rows that share a key and
+    ``order`` must be copies.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     if order not in others:
         raise ValueError(f"order column {order!r} must be a non-key column")
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    return df.groupBy(*keys).agg(*[F.min_by(c, order).alias(c) for c in others]).select(*df.columns)
 
 
 def duplicate_timestamps(samples: DataFrame, value: str = "value") -> DataFrame:

@@ -2,8 +2,9 @@
 
 Buckets are anchored at a given instant, numbered from 0 and stamped at their
 centre, all in integer nanoseconds. Empty buckets give no row. The aggregates are
-ordinary Spark aggregates, so partial aggregation happens before the shuffle and
-only one small row per (key, bucket) per task crosses the network.
+ordinary Spark aggregates. Removing re-deliveries shuffles the samples once, dealt by all
+their columns, so that a busy variable or a long bucket never lands in one task; after
+that only one small row per (key, bucket) and task crosses the network.
 """
 
 from __future__ import annotations

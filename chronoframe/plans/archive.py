@@ -29,7 +29,7 @@ from chronoframe.operators.asof import annotate_state, state_at
 from chronoframe.operators.fill import Carry, carry
 from chronoframe.operators.intervals import next_mark, run_of_points
 from chronoframe.plans import params as P
-from chronoframe.plans.runs import eligible, select_runs
+from chronoframe.plans.runs import eligible, select_runs, time_span
 from chronoframe.sinks import archive as A
 from chronoframe.sinks.versioned import shared_dir
 from chronoframe.sources.scans import typed_samples
@@ -44,18 +44,13 @@ ARCHIVE_MEASUREMENT = WideColumn("ring_current", P.RING_CURRENT, "double", P.MAI
 ARCHIVE_COLUMNS = ("run_id", "phase", "ts_ns", "ring_current", "energy_set", "mode", "is_event")
 
 
-def _span(runs: DataFrame) -> tuple[Optional[int], Optional[int]]:
-    row = runs.agg(F.min("start_ns").alias("a"), F.max("end_ns").alias("b")).first()
-    return (row["a"], row["b"]) if row is not None else (None, None)
-
-
 def archive_frame(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
     """Archive rows of the given closed runs (``run_id, start_ns, end_ns``).
 
     Only the time span of the runs is read, plus one seed per state from before
     it, so archiving a few new runs does not reprocess the whole history.
     """
-    t0, t1 = _span(runs)
+    t0, t1 = time_span(runs)
     if t0 is None:
         return spark.createDataFrame([], A.BASE_SCHEMA).drop("created_ns").select(*ARCHIVE_COLUMNS)
     ring = typed_samples(spark, root, [ARCHIVE_MEASUREMENT], t0=t0, t1=t1)
@@ -209,7 +204,7 @@ def extend_archive(
     try:
         if runs.isEmpty():
             return runs.select("run_id")
-        t0, t1 = _span(runs)
+        t0, t1 = time_span(runs)
         new_long = typed_samples(spark, root, [column], t0=t0, t1=t1)
         new = run_of_points(to_wide(new_long, [column], on_duplicate="first"), runs).select(
             "run_id", "ts_ns", F.col(column.name).alias("_new")
@@ -314,7 +309,7 @@ def selected_frame(
 ) -> DataFrame:
     """One row per run, signal and instant with a sample of a signal that matches a
     pattern: its number, whole number or vector, and the states in force."""
-    t0, t1 = _span(runs)
+    t0, t1 = time_span(runs)
     if t0 is None:
         t0 = t1 = 0
     values = {"number": ("scalar_samples", nan_to_null("value")), "whole": ("integer_samples", F.col("value")),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chronoframe.functions.time import ns_to_timestamp
 from chronoframe.functions.values import concat_strict, elementwise_ratio, nan_to_null
 from chronoframe.operators import dedupe as D
-from chronoframe.operators.align import WideColumn, selection, stack, to_wide, typed
+from chronoframe.operators.align import VALUE_COLUMNS, WideColumn, selection, stack, to_wide, typed
 from chronoframe.operators.fill import interpolate
 from chronoframe.operators.pipe import pipe
 from chronoframe.operators.resample import resample_mean
@@ -223,6 +223,10 @@ FROM t
 """
 
 
+#: Map column of :func:`group_aligned_extract` for each value kind.
+ALIGNED_MAPS = {"double": "numbers", "long": "integers", "string": "states", "vector": "vectors"}
+
+
 def group_aligned_extract(
     spark: SparkSession,
     root: str,
@@ -232,16 +236,25 @@ def group_aligned_extract(
     t1: int = P.WEEK_T1,
 ) -> DataFrame:
     """Every variable listed in the chosen saved groups (all by default) that the
-    catalog knows, in any system and of any value type, aligned on one time axis."""
-    members = group_members(read_table(spark, root, "signal_groups"), groups).where(F.col("variable").isNotNull())
-    catalog = read_table(spark, root, "signal_catalog")
-    resolved = (
-        catalog.join(members.select(F.col("variable").alias("name")).distinct(), "name", "left_semi")
-        .select("system", F.col("name").alias("variable"))
-        .distinct()
+    catalog knows, in any system and of any value type, aligned on one time axis over a
+    closed range.
+
+    One row per instant with any sample, and a map from ``system:variable`` to the value of the
+    lowest-seq sample there for each value type. The columns are the same for groups
+    of any size, and the groups are resolved by a join within the same plan."""
+    members = group_members(read_table(spark, root, "signal_groups"), groups)
+    known = read_table(spark, root, "signal_catalog").select("system", F.col("name").alias("variable")).distinct()
+    wanted = known.join(members.select("variable").distinct(), "variable", "left_semi")
+    long = stack([S.typed_table(spark, root, kind).withColumn("kind", F.lit(kind)) for kind in ALIGNED_MAPS])
+    chosen = long.where(F.col("ts_ns").between(t0, t1)).join(wanted, ["system", "variable"], "left_semi")
+    cells = chosen.groupBy("ts_ns", "kind", F.concat_ws(":", "system", "variable").alias("name")).agg(
+        *[F.min_by(VALUE_COLUMNS[kind], "seq").alias(kind) for kind in ALIGNED_MAPS]
     )
-    columns = discover_columns(spark, root, [tuple(r) for r in resolved.collect()])
-    return align(spark, root, columns, t0, t1)
+    maps = [
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("name", kind))))).alias(name)
+        for kind, name in ALIGNED_MAPS.items()
+    ]
+    return cells.groupBy("ts_ns").agg(*maps).select("ts_ns", ns_to_timestamp("ts_ns").alias("ts"), *ALIGNED_MAPS.values())
 
 
 def pivot_wide(spark: SparkSession, root: str, *, on_duplicate: str = "first") -> DataFrame:

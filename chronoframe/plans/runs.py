@@ -46,6 +46,13 @@ def select_runs(runs: DataFrame, which: Union[None, str, int, Sequence[int]] = N
     raise TypeError(f"runs are selected by id, list of ids or 'last', not {which!r}")
 
 
+def time_span(runs: DataFrame) -> tuple[Optional[int], Optional[int]]:
+    """First start and last end of some runs, (None, None) without any; the end is
+    None if one of them is open."""
+    end = F.when(F.count_if(F.col("end_ns").isNull()) == 0, F.max("end_ns"))
+    return tuple(runs.agg(F.min("start_ns"), end).first())
+
+
 def run_bounds(spark: SparkSession, root: str, *, which=None) -> DataFrame:
     """Start, end and duration of the selected runs, with UTC timestamps."""
     runs = select_runs(read_table(spark, root, "run_log"), which)
@@ -475,12 +482,20 @@ RAW_PAIR = (
 )
 
 
-def run_raw_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Per completed run, the unfilled alignment of ring current and energy set
-    point inside the run."""
-    runs = read_table(spark, root, "run_log").where(F.col("end_ns").isNotNull())
-    wide = to_wide(typed_samples(spark, root, RAW_PAIR), RAW_PAIR, on_duplicate="first")
-    return run_of_points(wide, runs).select("run_id", "ts_ns", "ring_current", "energy_set")
+def run_raw_extract(
+    spark: SparkSession,
+    root: str,
+    *,
+    which: Union[None, str, int, Sequence[int]] = None,
+    signals: Sequence[WideColumn] = RAW_PAIR,
+) -> DataFrame:
+    """Per completed run, the unfilled alignment of ``signals`` (of any value type)
+    inside the run. ``which`` selects runs as in :func:`select_runs`; only the time they
+    span is read."""
+    runs = select_runs(read_table(spark, root, "run_log").where(F.col("end_ns").isNotNull()), which)
+    t0, t1 = (None, None) if which is None else time_span(runs)
+    wide = to_wide(typed_samples(spark, root, signals, t0=t0, t1=t1), signals, on_duplicate="first")
+    return run_of_points(wide, runs).select("run_id", "ts_ns", *[c.name for c in signals])
 
 
 RUN_RAW_EXTRACT_SQL = """
@@ -500,18 +515,27 @@ RUN_STATE = (
 )
 
 
-def run_frame_extract(spark: SparkSession, root: str, *, open_end: Optional[int] = P.SPAN_T1) -> DataFrame:
-    """Per run, every instant with a ring-current or state sample inside the run,
-    with phase and energy set point carried over the whole timeline (so they
-    reach back before the run start) and the run id from the run log."""
-    runs = read_table(spark, root, "run_log")
+def run_frame_extract(
+    spark: SparkSession,
+    root: str,
+    *,
+    which: Union[None, str, int, Sequence[int]] = None,
+    measurements: Sequence[WideColumn] = RAW_PAIR[:1],
+    states: Sequence[WideColumn] = RUN_STATE,
+    open_end: Optional[int] = P.SPAN_T1,
+) -> DataFrame:
+    """Per run, every instant with a sample of a measurement or state inside the run,
+    with the states carried over the whole timeline (so they reach back before the run
+    start) and the run id from the run log. ``which`` selects runs as in
+    :func:`select_runs`; measurements are then read only over the time they span. A run
+    without an end lasts until ``open_end``."""
+    runs = select_runs(read_table(spark, root, "run_log"), which)
     if open_end is not None:
         runs = runs.withColumn("end_ns", F.coalesce("end_ns", F.lit(open_end)))
-    ring_col = WideColumn("ring_current", P.RING_CURRENT, "double", P.MAIN)
-    ring = to_wide(typed_samples(spark, root, [ring_col]), [ring_col], on_duplicate="first")
-    states = typed_samples(spark, root, RUN_STATE)
-    frame = annotate_state(ring, states, RUN_STATE)
-    return run_of_points(frame, runs).select("run_id", "ts_ns", "ring_current", "phase", "energy_set", "is_event")
+    t0, t1 = (None, None) if which is None else time_span(runs)
+    measured = to_wide(typed_samples(spark, root, measurements, t0=t0, t1=t1), measurements, on_duplicate="first")
+    frame = annotate_state(measured, typed_samples(spark, root, states, t1=t1), states, t0=t0, t1=t1)
+    return run_of_points(frame, runs).select("run_id", "ts_ns", *[c.name for c in (*measurements, *states)], "is_event")
 
 
 RUN_FRAME_EXTRACT_SQL = """

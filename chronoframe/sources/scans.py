@@ -100,6 +100,12 @@ def scan_entities(
     return rows.drop("logged_at")
 
 
+def typed_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """All samples of one value kind in the typed long layout, NaN as null."""
+    value = {"double": nan_to_null("value"), "vector": F.col("value.elements")}.get(kind, F.col("value"))
+    return typed(read_table(spark, root, KIND_TABLES[kind]), kind, value)
+
+
 def typed_samples(
     spark: SparkSession,
     root: str,
@@ -112,22 +118,16 @@ def typed_samples(
     """Samples of the given columns' variables from the table of each value kind,
     stacked into the typed long layout (NaN as null), optionally time-bounded."""
     frames = []
-    for kind in ("double", "long", "string", "vector"):
+    for kind in KIND_TABLES:
         cols = [c for c in columns if c.kind == kind]
         if not cols:
             continue
-        df = read_table(spark, root, KIND_TABLES[kind]).where(selection(cols))
+        df = typed_table(spark, root, kind).where(selection(cols))
         if t0 is not None or t1 is not None:
             lo = F.col("ts_ns") >= F.lit(t0) if t0 is not None else F.lit(True)
             hi = (
                 (F.col("ts_ns") <= F.lit(t1)) if closed else (F.col("ts_ns") < F.lit(t1))
             ) if t1 is not None else F.lit(True)
             df = df.where(lo & hi)
-        if kind == "double":
-            value = nan_to_null("value")
-        elif kind == "vector":
-            value = F.col("value.elements")
-        else:
-            value = F.col("value")
-        frames.append(typed(df, kind, value))
+        frames.append(df)
     return stack(frames)

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from chronoframe.functions.time import NS_PER_HOUR
-from chronoframe.plans import extraction, state
+from chronoframe.operators.align import WideColumn
+from chronoframe.plans import extraction, runs, state
 from chronoframe.plans import params as P
 
 
@@ -28,3 +29,38 @@ def test_last_bucket_sees_the_state_at_its_centre(spark, sf001):
         for row in rows:
             want = phases.where(F.col("ts_ns") <= row.ts_ns).orderBy(F.desc("ts_ns"), F.desc("seq")).first().value
             assert row.phase == want
+
+
+def test_groups_are_aligned_into_maps(spark, sf0001):
+    out = extraction.group_aligned_extract(spark, sf0001)
+    assert out.columns == ["ts_ns", "ts", "numbers", "integers", "states", "vectors"]
+    members = {v for r in extraction.read_table(spark, sf0001, "signal_groups").collect() for v in r.variables}
+    known = {(r.system, r.name) for r in extraction.read_table(spark, sf0001, "signal_catalog").collect() if r.name in members}
+    want = {}
+    for table, column in (("scalar_samples", "numbers"), ("state_samples", "states")):
+        for r in extraction.read_table(spark, sf0001, table).where(F.col("ts_ns").between(P.WEEK_T0, P.WEEK_T1)).orderBy(F.desc("seq")).collect():
+            if (r.system, r.variable) in known:
+                value = None if r.value != r.value else r.value
+                want.setdefault((r.ts_ns, column), {})[f"{r.system}:{r.variable}"] = value
+    rows = out.collect()
+    assert want and len({r.ts_ns for r in rows}) == len(rows)
+    assert {(r.ts_ns, c): r[c] for r in rows for c in ("numbers", "states") if r[c]} == want
+    assert extraction.group_aligned_extract(spark, sf0001, groups=[]).isEmpty()
+
+
+def test_chosen_runs_and_signals_give_the_same_rows_as_all_runs(spark, sf0001):
+    for job in (runs.run_raw_extract, runs.run_frame_extract):
+        everything = job(spark, sf0001)
+        ids = sorted(r.run_id for r in everything.select("run_id").distinct().collect())[-2:]
+        some = job(spark, sf0001, which=ids)
+        key = lambda r: (r.run_id, r.ts_ns)
+        assert sorted(some.collect(), key=key) == sorted(everything.where(F.col("run_id").isin(ids)).collect(), key=key)
+
+
+def test_run_frame_takes_vectors_and_any_state(spark, sf0001):
+    vector = extraction.read_table(spark, sf0001, "vector_samples").where("value.elements is not null").first()
+    profile = WideColumn("profile", vector.variable, "vector", vector.system)
+    mode = WideColumn("mode", P.MODE, "string", P.MAIN)
+    frame = runs.run_frame_extract(spark, sf0001, measurements=[profile], states=[mode])
+    assert frame.columns == ["run_id", "ts_ns", "profile", "mode", "is_event"]
+    assert frame.where("profile is not null and mode is not null").count() > 0
