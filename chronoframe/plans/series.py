@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chronoframe.functions.values import nan_to_null
 from chronoframe.operators import dedupe as D
 from chronoframe.operators.align import WideColumn, to_wide
+from chronoframe.operators.fill import DEFAULT_BLOCK_NS
 from chronoframe.operators.fill import backward_fill as _bfill
 from chronoframe.operators.fill import forward_fill as _ffill
 from chronoframe.operators.fill import interpolate
@@ -38,11 +39,13 @@ def _frame(spark, root, columns, t0, t1, closed=False) -> DataFrame:
     return to_wide(long, columns, on_duplicate="first")
 
 
-def forward_fill(spark: SparkSession, root: str, *, t0: int = P.WEEK_T0, t1: int = P.WEEK_T1) -> DataFrame:
+def forward_fill(
+    spark: SparkSession, root: str, *, t0: int = P.WEEK_T0, t1: int = P.WEEK_T1, block_ns: int = DEFAULT_BLOCK_NS
+) -> DataFrame:
     """Phase, mode and ring current aligned over the range, each carried forward
     without limit; nothing is looked up before ``t0``."""
     frame = _frame(spark, root, FILL_FRAME, t0, t1)
-    return _ffill(frame, ["phase", "mode", "ring_current"]).select("ts_ns", "phase", "mode", "ring_current")
+    return _ffill(frame, ["phase", "mode", "ring_current"], block_ns=block_ns).select("ts_ns", "phase", "mode", "ring_current")
 
 
 FORWARD_FILL_SQL = """
@@ -72,11 +75,13 @@ BFILL_FRAME = (
 )
 
 
-def backward_fill(spark: SparkSession, root: str, *, t0: int = P.WEEK_T0, t1: int = P.WEEK_T1) -> DataFrame:
+def backward_fill(
+    spark: SparkSession, root: str, *, t0: int = P.WEEK_T0, t1: int = P.WEEK_T1, block_ns: int = DEFAULT_BLOCK_NS
+) -> DataFrame:
     """Run marker and ring current aligned over the range; the run id filled
     backward then forward, the ring current left raw."""
     frame = _frame(spark, root, BFILL_FRAME, t0, t1)
-    return _bfill(frame, ["run_id"]).select("ts_ns", "run_id", "ring_current")
+    return _bfill(frame, ["run_id"], block_ns=block_ns).select("ts_ns", "run_id", "ring_current")
 
 
 BACKWARD_FILL_SQL = """
@@ -105,11 +110,13 @@ INTERP_FRAME = (
 )
 
 
-def interpolate_scalar(spark: SparkSession, root: str, *, t0: int = P.WEEK_T0, t1: int = P.WEEK_T1) -> DataFrame:
+def interpolate_scalar(
+    spark: SparkSession, root: str, *, t0: int = P.WEEK_T0, t1: int = P.WEEK_T1, block_ns: int = DEFAULT_BLOCK_NS
+) -> DataFrame:
     """Ring current and energy set point aligned over the range, gaps in each
     interpolated linearly in time without extrapolation."""
     frame = _frame(spark, root, INTERP_FRAME, t0, t1)
-    return interpolate(frame, ["ring_current", "energy_set"]).select("ts_ns", "ring_current", "energy_set")
+    return interpolate(frame, ["ring_current", "energy_set"], block_ns=block_ns).select("ts_ns", "ring_current", "energy_set")
 
 
 INTERPOLATE_SCALAR_SQL = """
@@ -135,13 +142,13 @@ FROM n
 """
 
 
-def interpolate_vector(spark: SparkSession, root: str) -> DataFrame:
+def interpolate_vector(spark: SparkSession, root: str, *, block_ns: int = DEFAULT_BLOCK_NS) -> DataFrame:
     """Every vector sample whose value is missing, filled element by element from
     the nearest earlier and later vectors of its variable."""
     samples = D.distinct_samples(read_table(spark, root, "vector_samples")).select(
         "system", "variable", "ts_ns", "seq", F.col("value.elements").alias("elements")
     )
-    return interpolate_missing_vectors(samples).select("seq", "system", "variable", "ts_ns", "elements")
+    return interpolate_missing_vectors(samples, block_ns=block_ns).select("seq", "system", "variable", "ts_ns", "elements")
 
 
 INTERPOLATE_VECTOR_SQL = """

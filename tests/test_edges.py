@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.functions.time import NS_PER_HOUR
 from chronoframe.operators.align import WideColumn
-from chronoframe.plans import extraction, runs, state
+from chronoframe.plans import extraction, runs, series, state
 from chronoframe.plans import params as P
 
 
@@ -64,3 +64,9 @@ def test_run_frame_takes_vectors_and_any_state(spark, sf0001):
     frame = runs.run_frame_extract(spark, sf0001, measurements=[profile], states=[mode])
     assert frame.columns == ["run_id", "ts_ns", "profile", "mode", "is_event"]
     assert frame.where("profile is not null and mode is not null").count() > 0
+
+
+def test_fill_jobs_do_not_depend_on_the_block_length(spark, sf0001):
+    for job in (series.forward_fill, series.backward_fill, series.interpolate_scalar):
+        hourly, short = (job(spark, sf0001, t1=P.WEEK_T0 + 24 * NS_PER_HOUR, **k) for k in ({}, {"block_ns": NS_PER_HOUR // 6}))
+        assert hourly.count() > 0 and hourly.exceptAll(short).isEmpty() and short.exceptAll(hourly).isEmpty()
