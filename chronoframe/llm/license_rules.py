@@ -6,16 +6,19 @@ patterns separated by " ; ". Earlier lines take priority over later ones where d
 
 #: Titles, grants and telling sentences.
 SIGNATURES = r"""
-agpl-3.0 | affero | (?:gnu )?affero general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3(?: 0)? ; agpl ?v?3(?: 0)?(?: only| or later)? ; affero gpl v?3 ; gnu org licenses agpl 3 0(?: en)? html
+agpl-3.0 | affero | (?:gnu )?affero general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3(?: 0)? ; affero gpl v?3
+agpl-3.0 | agpl | agpl ?v?3(?: 0)?(?: only| or later)? ; gnu org licenses agpl 3 0(?: en)? html
 agpl-1.0 | affero | affero general public license version 1(?: 0)?
-agpl | affero | (?:gnu )?affero general public license ; agplv? license
+agpl | affero | (?:gnu )?affero general public license
+agpl | agpl | agplv? license
 lgpl-3.0 | lesser | (?:gnu )?lesser general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?3(?: 0)?
 lgpl-3.0 | lgpl | lgpl ?v?3(?: 0)?(?: only| or later)? ; gnu org licenses lgpl 3 0(?: en)? html
 lgpl-2.1 | lesser | (?:gnu )?lesser general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?2 1
 lgpl-2.1 | lgpl | lgpl ?v?2 1(?: only| or later)? ; gnu org licenses old licenses lgpl 2 1
 lgpl-2.0 | library | (?:gnu )?library general public license(?: (?:version|v) ?2(?: 0)?)?
 lgpl | lesser | (?:gnu )?lesser general public license
-gfdl-1.3 | free documentation | free documentation license version 1 3 ; gfdl 1 3
+gfdl-1.3 | free documentation | free documentation license version 1 3
+gfdl-1.3 | gfdl | gfdl 1 3
 gfdl-1.2 | free documentation | free documentation license version 1 2
 gfdl-1.1 | free documentation | free documentation license version 1 1
 gfdl | free documentation | (?:gnu )?free documentation license
@@ -24,7 +27,8 @@ gpl-3.0 | gpl | gnu gpl v?3 ; gpl ?v?3(?: 0)?(?: only| or later)? ; gnu org lice
 gpl-2.0 | general public license | (?:gnu )?general public license(?: as published by the free software foundation)?(?: either)? (?:version|v) ?2(?: 0)?(?: of the license)?
 gpl-2.0 | gpl | gnu gpl v?2 ; gpl ?v?2(?: 0)?(?: only| or later)? ; gnu org licenses old licenses gpl 2 0
 gpl-1.0 | general public license | general public license (?:version|v) ?1(?: 0)?
-gpl | free software | this program is free software you can redistribute it and or modify it ; you should have received a copy of the gnu (?:lesser |affero )?general public license ; published by the free software foundation
+gpl | free software | this program is free software you can redistribute it and or modify it ; published by the free software foundation
+gpl | received a copy | you should have received a copy of the gnu (?:lesser |affero )?general public license
 gpl | gpl | (?:under|licensed) (?:the )?(?:terms of the )?(?:gnu )?gpl ; gpl licensed ; gpl license
 apache-2.0 | apache | apache (?:software )?license(?: version)?(?: v)? ?2(?: 0)? ; apache 2(?: 0)? license ; apache org licenses license 2 0(?: txt| html)? ; licensed under (?:the )?apache 2(?: 0)?
 apache-1.1 | apache | apache (?:software )?license(?: version)? 1 1 ; products derived from this software may not be called apache
@@ -34,7 +38,8 @@ apache-2.0 | required by applicable | unless required by applicable law or agree
 mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 mit | mit | (?:the )?mit license(?: mit)? ; mit x11 license ; expat mit ; mit licensed ; under (?:the )?mit ; opensource org licenses mit(?: license)?(?: php)?
 mit-0 | mit | mit no attribution ; mit 0 license
-x11 | x11 | (?:the )?x11 license ; x consortium shall not be used in advertising
+x11 | x11 | (?:the )?x11 license
+x11 | x consortium | x consortium shall not be used in advertising
 expat | expat | (?:the )?expat license
 isc | permission to use copy | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 isc | isc | (?:the )?isc license ; opensource org licenses isc
@@ -66,7 +71,8 @@ osl-2.1 | open software | open software license(?: v| version)? ?2 1
 afl-3.0 | academic free | academic free license(?: v| version)? ?3(?: 0)?
 afl-2.1 | academic free | academic free license(?: v| version)? ?2 1
 artistic-2.0 | artistic | artistic license(?: version)? 2(?: 0)?
-artistic-1.0 | artistic | artistic license(?: version)?(?: 1(?: 0)?)? ; same terms as perl(?: itself)?
+artistic-1.0 | artistic | artistic license(?: version)?(?: 1(?: 0)?)?
+artistic-1.0 | same terms | same terms as perl(?: itself)?
 bsl-1.0 | boost | boost software license(?: version)?(?: 1 0)? ; boost org license 1 0 txt
 busl-1.1 | business source | business source license(?: 1 1)?
 sspl-1.0 | server side | server side public license(?: version)?(?: 1)?
@@ -78,7 +84,8 @@ unlicense | unencumbered | this is free and unencumbered software released into
 unlicense | unlicense | (?:the )?unlicense ; unlicense org
 wtfpl | do what the | do what the .{1,8}? you want to public license
 wtfpl | wtfpl | wtfpl(?: license)?(?: version)?(?: 2)?
-ofl-1.1 | open font | (?:sil )?open font license(?: version)?(?: 1 1)? ; scripts sil org ofl
+ofl-1.1 | open font | (?:sil )?open font license(?: version)?(?: 1 1)?
+ofl-1.1 | scripts sil | scripts sil org ofl
 ipl-1.0 | ibm public | ibm public license(?: version)?(?: 1 0)?
 ms-pl | microsoft public | microsoft public license(?: ms pl)?
 ms-rl | microsoft reciprocal | microsoft reciprocal license(?: ms rl)?
@@ -97,13 +104,15 @@ cecill | cecill | cecill(?: b| c)? licen[cs]e
 odbl-1.0 | open database | open database license(?: odbl)?(?: v| version)?(?: ?1 0)?
 odc-by-1.0 | open data commons | open data commons attribution license(?: v ?1 0)?
 pddl-1.0 | open data commons | open data commons public domain dedication(?: and license)?
-openrail-m | openrail | (?:creativeml |bigscience )?openrail ?m?(?: license)? ; open rail m license
+openrail-m | openrail | (?:creativeml |bigscience )?openrail ?m?(?: license)?
+openrail-m | open rail | open rail m license
 llama-community | community license | llama ?[234]?(?: [1-9])? community license(?: agreement)?
 cc0-1.0 | cc0 | cc0 1 0(?: universal)? ; cc0(?: license)?
 cc0-1.0 | publicdomain | creativecommons org publicdomain zero 1 0
 public-domain | public domain | (?:released|placed|dedicated|is) (?:in|into|to) the public domain ; public domain dedication
-proprietary | all rights reserved | all rights reserved ; proprietary and confidential
-proprietary | without permission | may not be (?:reproduced|copied|distributed)(?: or distributed)? without (?:prior )?(?:written )?permission
+proprietary | all rights reserved | all rights reserved
+proprietary | confidential | proprietary and confidential
+proprietary | may not be | may not be (?:reproduced|copied|distributed)(?: or distributed)? without (?:prior )?(?:written )?permission
 license-notice | licen | released under (?:the |an? )?(?:[a-z0-9]+ ){1,4}licen[cs]e ; licensed under (?:the |an? )?(?:[a-z0-9]+ ){1,4}licen[cs]e ; see (?:the )?licen[cs]e (?:file )?for (?:more )?(?:details|information)
 """
 

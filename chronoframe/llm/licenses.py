@@ -22,9 +22,9 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 _BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A text without any of these, in lower case and with words joined by spaces, names no licence.
 _TELLING = (
-    "licen", "gpl", "apache", "mozilla", "creative", "cc0", " cc by", " bsd ", "unencumbered", "public domain", "publicdomain", "permission",
+    "licen", "gpl", "apache", "mozilla", "creative", "cc0", " cc by", "bsd", "unencumbered", "public domain", "publicdomain", "permission",
     "redistribution", "openrail", "open rail", "spdx", "rights reserved", "proprietary", "without prior", "expat mit", "under mit", "under the mit", "mit no attribution", "wtfpl", "free software", "same terms", "endorse",
-    "provided as is", "advertising materials", "opensource", "x consortium", "openssl", "affero", "do what the", "scripts sil",
+    "provided as is", "advertising materials", "opensource", "x consortium", "openssl", "affero", "do what the", "scripts sil", "gfdl", "cecill", "eclipse",
 )
 
 
