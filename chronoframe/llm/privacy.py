@@ -1,11 +1,11 @@
 """Find and mask personal data and credentials, in DataFrame expressions only.
 
 Generous patterns propose spans that may overlap. E-mail addresses, IP addresses, payment
-cards and phone numbers count as soon as they pass the check of their format. All other long
-tokens with a digit in them may be a credential or an account number; boosted trees over
-their format and surroundings score them, and a threshold chosen for precision on examples
-kept apart selects those to report. The trees are fitted on the driver from a bounded sample and
-then run as a column expression.
+cards and phone numbers count as soon as they pass the check of their format. Other long
+tokens may be credentials; they count if their name or beginning says so. For all that remain,
+boosted trees over format and surroundings give a score, and a threshold chosen for precision on
+examples kept apart selects those to report. The trees are fitted on the driver from a bounded
+sample and then run as a column expression.
 """
 
 from __future__ import annotations
@@ -26,15 +26,19 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Z
 _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_TOKEN = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{12,}+"
+#: Fixed beginnings of keys.
+_BEGINNING = "(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|AIza|eyJ|glpat-)"
+_TOKEN = rf"(?<![A-Za-z0-9_/+=-])(?={_BEGINNING}|[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{{12,}}+"
 _PATTERNS = dict(zip(KINDS, (_EMAIL, _IP, _CARD, _PHONE, _TOKEN), strict=True))
 #: A text without these characters has no match.
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
+#: Nor has one without a match of these, a digit where none is given.
+_SIGNS = {"secret": f"[0-9]|{_BEGINNING}"}
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-#: Names of credentials before an equals sign or colon, and fixed beginnings of keys: certain examples.
-_NAMED = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|credential)s?[\"' ]*[=:][\"' ]*$"
-_PREFIXED = r"^(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|AIza|eyJ|glpat-)"
+#: A name of a credential with an equals sign or colon: what follows is certain to be one.
+_NAME = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|credential)s?[\"' ]*[=:]"
+_NAMED = rf"{_NAME}[\"' ]*$"
 #: Share of right picks that the threshold must reach on examples kept apart.
 PRECISION = 0.95
 CONTEXT = 24
@@ -83,7 +87,7 @@ def candidates(texts: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     characters."""
     for kind in kinds:
         text, pattern = F.col("text"), F.lit(_PATTERNS[kind])
-        some = F.contains(text, F.lit(_NEEDED[kind])) if kind in _NEEDED else text.rlike("[0-9]")
+        some = F.contains(text, F.lit(_NEEDED[kind])) if kind in _NEEDED else text.rlike(_SIGNS.get(kind, "[0-9]"))
         texts = texts.withColumn("matches", F.when(some, F.regexp_extract_all(text, pattern, 0)).otherwise(F.array().cast("array<string>")))
         texts = texts.withColumn("between", F.when(F.size("matches") > 0, F.split(text, _PATTERNS[kind], -1)).otherwise(F.array().cast("array<string>")))
         texts = texts.withColumn("lengths", F.expr("transform(matches, (m, i) -> bigint(length(m) + length(between[i])))"))
@@ -109,43 +113,63 @@ def features(x: Column) -> list[Column]:
     ]
 
 
+def certain(x: Column) -> Column:
+    """Whether a token is a credential by its name or beginning."""
+    return F.concat(x["before"], F.regexp_extract(x["value"], "^[A-Za-z_]*=", 0)).rlike(_NAMED) | x["value"].rlike(f"^{_BEGINNING}")
+
+
 @dataclass
 class TokenModel:
-    """Scores tokens; a margin above `threshold` makes one a secret."""
+    """Picks secrets: all certain ones, and tokens whose score reaches `threshold`."""
 
     trees: BoostedTrees
     threshold: float
 
     def picks(self, x: Column) -> Column:
+        if self.threshold == float("inf"):
+            return certain(x)
         # the features are computed once for all trees
         numbers = F.array(*features(x))
         score = lambda f: self.trees.column([f[i] for i in range(13)])
-        return F.transform(F.array(numbers), score)[0] >= self.threshold
+        return certain(x) | (F.transform(F.array(numbers), score)[0] >= self.threshold)
 
 
 def token_model(docs: DataFrame, sample: int, seed: int = 13) -> TokenModel:
-    """Fit the trees on the tokens of at most `sample` documents.
+    """Fit the trees on at most `sample` certain credentials out of all documents, and on the other
+    tokens of at most `sample` documents.
 
     Examples need no labels by hand: a token assigned to something called a password, key or
     the like, or with the fixed beginning of a known kind of key, is a secret. The trees don't see those
-    signs, only format and punctuation, and so learn to find secrets without them."""
+    signs, only format and punctuation, and so learn to find secrets without them. Credentials are
+    rare, so they are drawn from everywhere; for the threshold both sides count by their true numbers."""
+    short = docs.select("doc_id", "text").where(F.length("text") <= 60_000)
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample).distinct()
     # stored, since Spark would else look for tokens in all documents before it draws the sample
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(F.length("text") <= 60_000))
-    tokens = candidates(texts.select("text"), ("secret",)).select(F.explode("secret").alias("x"))
-    x = F.col("x")
-    sure = F.concat(x["before"], F.regexp_extract(x["value"], "^[A-Za-z_]*=", 0)).rlike(_NAMED) | x["value"].rlike(_PREFIXED)
-    rows = tokens.select(F.array(*(f.cast("double") for f in features(x))).alias("f"), sure.cast("int").alias("y"), F.xxhash64(x["value"]).alias("h"))
-    found = rows.orderBy("h").limit(20 * sample).collect()
-    f, y = np.array([r.f for r in found]).reshape(-1, 13), np.array([r.y for r in found], float)
+    others = tokens(stored(short.join(F.broadcast(drawn), "doc_id"))).where(~certain(F.col("x")))
+    secrets = stored(examples(tokens(short.where(F.col("text").rlike(f"{_BEGINNING}|{_NAME}"))).where(certain(F.col("x")))))
+    found = [secrets.orderBy("h").limit(sample).collect(), examples(others).orderBy("h").limit(20 * sample).collect()]
+    if not all(found):
+        return TokenModel(BoostedTrees(np.zeros((0, 13)), np.zeros(0)), float("inf"))
+    weights = secrets.count() / len(found[0]), max(1.0, docs.count() / sample)
+    rows = sorted((r.h, 1 - side, weights[side], r.f) for side in (0, 1) for r in found[side])
+    f, y, weight = np.array([r[3] for r in rows]), np.array([r[1] for r in rows], float), np.array([r[2] for r in rows])
     apart = np.arange(len(y)) % 4 == 0
     trees = BoostedTrees(f[~apart], y[~apart], trees=15)
-    margin, target = trees.margin(f[apart]), y[apart]
+    margin, target, weight = trees.margin(f[apart]), y[apart], weight[apart]
     order = np.argsort(-margin, kind="stable")
-    right = np.cumsum(target[order]) / np.arange(1, len(order) + 1)
+    right = np.cumsum((weight * target)[order]) / np.cumsum(weight[order])
     last = np.append(margin[order][1:] != margin[order][:-1], True)[: len(order)]
     good = np.flatnonzero((right >= PRECISION) & last)
-    return TokenModel(trees, float(margin[order][good[-1]]) - 1e-9 if len(good) and y.any() else float("inf"))
+    return TokenModel(trees, float(margin[order][good[-1]]) - 1e-9 if len(good) else float("inf"))
+
+
+def tokens(texts: DataFrame) -> DataFrame:
+    return candidates(texts.select("text"), ("secret",)).select(F.explode("secret").alias("x"))
+
+
+def examples(found: DataFrame) -> DataFrame:
+    """Features of tokens, and a hash to draw them by."""
+    return found.select(F.array(*(f.cast("double") for f in features(F.col("x")))).alias("f"), F.xxhash64("x.value").alias("h"))
 
 
 def spans(texts: DataFrame, model: TokenModel) -> DataFrame:
@@ -167,7 +191,8 @@ def personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
 
     Takes `doc_id` and `text`; other columns are ignored. A span has `start` and `end` in
     characters, the end exclusive, and `kind`, a place in KINDS; spans are sorted and may overlap. A
-    null text counts as empty. The model for credentials is fitted on at most `sample` documents.
+    null text counts as empty. `sample` bounds what the model for credentials is fitted on; credentials
+    that their name or beginning gives away are reported whatever it learns.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return spans(texts, token_model(docs, sample)).select("doc_id", "spans")
