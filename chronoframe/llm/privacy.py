@@ -2,7 +2,8 @@
 
 Generous patterns propose spans that may overlap. E-mail addresses, IP addresses, payment
 cards and phone numbers count as soon as they pass the check of their format. Other long
-tokens may be credentials; they count if their name or beginning says so. For all that remain,
+tokens may be credentials, and other numbers may be those of phones, persons or accounts; they
+count if their name or format says so. For all that remain,
 boosted trees over format and surroundings give a score, and a threshold chosen for precision on
 examples kept apart selects those to report. The trees are fitted on the driver from a bounded
 sample and then run as a column expression.
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from chronoframe.llm.boosting import BoostedTrees
 from chronoframe.llm.shared import stored
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+#: The last two are phone, identity and account numbers of any other format, and addresses such as name [at] host.
+KINDS = ("email", "ip", "card", "phone", "secret", "number", "spelled_email")
 
 # Each pattern begins where no earlier match could have begun, which keeps long runs of letters or digits linear.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -29,16 +31,31 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Fixed beginnings of keys.
 _BEGINNING = "(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|AIza|eyJ|glpat-)"
 _TOKEN = rf"(?<![A-Za-z0-9_/+=-])(?={_BEGINNING}|[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{{12,}}+"
-_PATTERNS = dict(zip(KINDS, (_EMAIL, _IP, _CARD, _PHONE, _TOKEN), strict=True))
+_IBAN = "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]?[0-9])[A-Z0-9]{1,3})?"
+# groups of digits, at most nine so that long tables of numbers stay linear, or seven digits and more in a row
+_NUMBER = rf"(?<![A-Za-z0-9_/+=.,(-])(?:{_IBAN}|\(?[0-9]++(?:[ ().-]{{1,2}}+[0-9]++){{1,8}}|[0-9]{{7,}}+)(?![A-Za-z0-9_])"
+_AT = r" ?[\[({<] ?(?:at|AT|At) ?[\])}>] ?"
+_SPELLED = rf"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++{_AT}[A-Za-z0-9-]+(?:(?:\.| ?[\[({{<] ?(?:dot|DOT|Dot) ?[\])}}>] ?)[A-Za-z0-9-]+)*"
+_PATTERNS = dict(zip(KINDS, (_EMAIL, _IP, _CARD, _PHONE, _TOKEN, _NUMBER, _SPELLED), strict=True))
 #: A text without these characters has no match.
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 #: Nor has one without a match of these, a digit where none is given.
-_SIGNS = {"secret": f"[0-9]|{_BEGINNING}"}
+_SIGNS = {"secret": f"[0-9]|{_BEGINNING}", "number": "[0-9][0-9 ().-]{5}", "spelled_email": _AT}
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 #: A name of a credential with an equals sign or colon: what follows is certain to be one.
 _NAME = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|credential)s?[\"' ]*[=:]"
 _NAMED = rf"{_NAME}[\"' ]*$"
+#: Names of numbers that belong to a person.
+_OWNED = r"(?i)\b(?:(?:tele)?phone|tel|mobile|cell|fax|call|ssn|social security|passport|tax id|account|acct|iban|routing)(?: (?:number|no|nr|id))?[ .:#=]*(?:is )?$"
+#: Formats of phone and identity numbers that hardly anything else has.
+_FORMATS = (
+    r"^(?:\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}"
+    r"|(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})$"
+)
+_DATE = r"^(?:(?:1[0-9]|20)[0-9]{2}([ .-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([ .-])[0-3]?[0-9]\2(?:1[0-9]|20)[0-9]{2})(?![0-9])"
+#: The country before the rest of an international number, which counts as a phone already.
+_COUNTRY = r"\+[0-9]{1,3}[ -]?$"
 #: Share of right picks that the threshold must reach on examples kept apart.
 PRECISION = 0.95
 CONTEXT = 24
@@ -62,9 +79,20 @@ def valid(kind: str, match: Column) -> Column:
         return luhn(digits(match))
     if kind == "phone":
         return F.length(digits(match)).between(9, 15)
+    if kind == "spelled_email":
+        # round brackets also stand in sentences, so they need a host with a dot
+        return match.rlike(r"(?i)[\[{<] ?at|\.[a-z]{2}|[\[({<] ?dot")
     return F.lit(True)
 
 
+def iban(value: Column) -> Column:
+    """Whether an account number passes the international checksum."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    figures = F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), "")
+    step = lambda rest, c: F.when(c.rlike("[A-Z]"), rest * 100 + F.ascii(c) - 55).otherwise(rest * 10 + F.coalesce(c.try_cast("int"), F.lit(0))) % 97
+    return F.aggregate(figures, F.lit(0), step) == 1
+
+
 def running(values: str, combine: str) -> Column:
     """Sum or maximum of a column's array up to each element.
 
@@ -113,44 +141,73 @@ def features(x: Column) -> list[Column]:
     ]
 
 
-def certain(x: Column) -> Column:
-    """Whether a token is a credential by its name or beginning."""
+def shape(x: Column) -> list[Column]:
+    """Further features of a number: its digits, their groups, and the first and last of these."""
+    groups = F.regexp_extract_all(x["value"], F.lit("[0-9]+"), 0)
+    return [F.length(digits(x["value"])), F.size(groups), F.length(F.get(groups, F.lit(0))), F.length(F.element_at(groups, -1))]
+
+
+def possible(kind: str, x: Column) -> Column:
+    """Whether a match may be of its kind at all."""
+    if kind == "secret":
+        return F.lit(True)
+    return F.when(x["value"].rlike("^[A-Z]"), iban(x["value"])).otherwise(F.length(digits(x["value"])).between(7, 20) & ~x["value"].rlike(_DATE))
+
+
+def certain(kind: str, x: Column) -> Column:
+    """Whether a token is a credential by its name or beginning, or a number a personal one by its name or format."""
+    if kind == "number":
+        return x["value"].rlike("^[A-Z]") | x["before"].rlike(_OWNED) | x["value"].rlike(_FORMATS)
     return F.concat(x["before"], F.regexp_extract(x["value"], "^[A-Za-z_]*=", 0)).rlike(_NAMED) | x["value"].rlike(f"^{_BEGINNING}")
 
 
 @dataclass
 class TokenModel:
-    """Picks secrets: all certain ones, and tokens whose score reaches `threshold`."""
+    """Picks secrets or numbers: all certain ones, and those whose score reaches `threshold`."""
 
+    kind: str
     trees: BoostedTrees
     threshold: float
 
     def picks(self, x: Column) -> Column:
-        if self.threshold == float("inf"):
-            return certain(x)
-        # the features are computed once for all trees
-        numbers = F.array(*features(x))
-        score = lambda f: self.trees.column([f[i] for i in range(13)])
-        return certain(x) | (F.transform(F.array(numbers), score)[0] >= self.threshold)
+        picked = certain(self.kind, x)
+        if self.threshold < float("inf"):
+            # the features are computed once for all trees
+            numbers = F.array(*(f.cast("double") for f in described(self.kind, x)))
+            score = lambda f: self.trees.column([f[i] for i in range(len(described(self.kind, x)))])
+            picked = picked | (F.transform(F.array(numbers), score)[0] >= self.threshold)
+        return possible(self.kind, x) & picked & (~x["before"].rlike(_COUNTRY) if self.kind == "number" else F.lit(True))
 
 
-def token_model(docs: DataFrame, sample: int, seed: int = 13) -> TokenModel:
-    """Fit the trees on at most `sample` certain credentials out of all documents, and on the other
-    tokens of at most `sample` documents.
+def described(kind: str, x: Column) -> list[Column]:
+    return features(x) + (shape(x) if kind == "number" else [])
+
+
+def token_models(docs: DataFrame, sample: int, seed: int = 13) -> dict[str, TokenModel]:
+    """Fit trees for secrets and for numbers, each on at most `sample` certain examples out of all
+    documents, and on the other tokens or numbers of at most `sample` documents.
 
     Examples need no labels by hand: a token assigned to something called a password, key or
-    the like, or with the fixed beginning of a known kind of key, is a secret. The trees don't see those
-    signs, only format and punctuation, and so learn to find secrets without them. Credentials are
+    the like, or with the fixed beginning of a known kind of key, is a secret; a number called a phone or
+    account, of a telling format or after a country code is a personal one. The trees don't see the names,
+    only format and punctuation, and so learn to find others without them. Certain examples are
     rare, so they are drawn from everywhere; for the threshold both sides count by their true numbers."""
     short = docs.select("doc_id", "text").where(F.length("text") <= 60_000)
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample).distinct()
     # stored, since Spark would else look for tokens in all documents before it draws the sample
-    others = tokens(stored(short.join(F.broadcast(drawn), "doc_id"))).where(~certain(F.col("x")))
-    secrets = stored(examples(tokens(short.where(F.col("text").rlike(f"{_BEGINNING}|{_NAME}"))).where(certain(F.col("x")))))
-    found = [secrets.orderBy("h").limit(sample).collect(), examples(others).orderBy("h").limit(20 * sample).collect()]
+    others = stored(short.join(F.broadcast(drawn), "doc_id"))
+    share = max(1.0, docs.count() / sample)
+    named = {"secret": f"{_BEGINNING}|{_NAME}", "number": _SIGNS["number"]}
+    return {kind: token_model(kind, examples(kind, short.where(F.col("text").rlike(signs)), True), examples(kind, others, False), sample, share) for kind, signs in named.items()}
+
+
+def token_model(kind: str, sure: DataFrame, others: DataFrame, sample: int, share: float) -> TokenModel:
+    """Trees that tell certain examples from others, each of which stands for `share` in the whole table."""
+    sure = stored(sure)
+    found = [sure.orderBy("h").limit(sample).collect(), others.orderBy("h").limit(20 * sample).collect()]
     if not all(found):
-        return TokenModel(BoostedTrees(np.zeros((0, 13)), np.zeros(0)), float("inf"))
-    weights = secrets.count() / len(found[0]), max(1.0, docs.count() / sample)
+        return TokenModel(kind, BoostedTrees(np.zeros((0, 1)), np.zeros(0)), float("inf"))
+    weights = sure.count() / len(found[0]), share
     rows = sorted((r.h, 1 - side, weights[side], r.f) for side in (0, 1) for r in found[side])
     f, y, weight = np.array([r[3] for r in rows]), np.array([r[1] for r in rows], float), np.array([r[2] for r in rows])
     apart = np.arange(len(y)) % 4 == 0
@@ -160,24 +217,24 @@ def token_model(docs: DataFrame, sample: int, seed: int = 13) -> TokenModel:
     right = np.cumsum((weight * target)[order]) / np.cumsum(weight[order])
     last = np.append(margin[order][1:] != margin[order][:-1], True)[: len(order)]
     good = np.flatnonzero((right >= PRECISION) & last)
-    return TokenModel(trees, float(margin[order][good[-1]]) - 1e-9 if len(good) else float("inf"))
-
-
-def tokens(texts: DataFrame) -> DataFrame:
-    return candidates(texts.select("text"), ("secret",)).select(F.explode("secret").alias("x"))
+    return TokenModel(kind, trees, float(margin[order][good[-1]]) - 1e-9 if len(good) else float("inf"))
 
 
-def examples(found: DataFrame) -> DataFrame:
-    """Features of tokens, and a hash to draw them by."""
-    return found.select(F.array(*(f.cast("double") for f in features(F.col("x")))).alias("f"), F.xxhash64("x.value").alias("h"))
+def examples(kind: str, texts: DataFrame, sure: bool) -> DataFrame:
+    """Features of the certain or the other matches in some texts, and a hash to draw them by."""
+    x = F.col("x")
+    found = candidates(texts.select("text"), (kind,)).select(F.explode(kind).alias("x")).where(possible(kind, x))
+    known = certain(kind, x) | x["before"].rlike(_COUNTRY) if kind == "number" else certain(kind, x)
+    found = found.where(known if sure else ~known).withColumn("x", x.withField("before", F.regexp_replace(x["before"], _COUNTRY, "")))
+    return found.select(F.array(*(f.cast("double") for f in described(kind, x))).alias("f"), F.xxhash64("x.value").alias("h"))
 
 
-def spans(texts: DataFrame, model: TokenModel) -> DataFrame:
+def spans(texts: DataFrame, models: dict[str, TokenModel]) -> DataFrame:
     """`texts` with `spans`, an array of (start, kind, end) in order; kinds as in KINDS, ends exclusive."""
     texts = candidates(texts)
     kept = []
     for rank, kind in enumerate(KINDS):
-        good = (lambda x: model.picks(x)) if kind == "secret" else (lambda x, kind=kind: valid(kind, x["value"]))
+        good = models[kind].picks if kind in models else (lambda x, kind=kind: valid(kind, x["value"]))
         kept.append(picked(F.col(kind), good, rank))
     return texts.withColumn("spans", F.array_sort(F.concat(*kept))).drop(*KINDS)
 
@@ -191,11 +248,11 @@ def personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
 
     Takes `doc_id` and `text`; other columns are ignored. A span has `start` and `end` in
     characters, the end exclusive, and `kind`, a place in KINDS; spans are sorted and may overlap. A
-    null text counts as empty. `sample` bounds what the model for credentials is fitted on; credentials
-    that their name or beginning gives away are reported whatever it learns.
+    null text counts as empty. `sample` bounds what the models for credentials and numbers are fitted on;
+    those that their name or format gives away are reported whatever the models learn.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return spans(texts, token_model(docs, sample)).select("doc_id", "spans")
+    return spans(texts, token_models(docs, sample)).select("doc_id", "spans")
 
 
 def mask_personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
@@ -204,7 +261,7 @@ def mask_personal_data(docs: DataFrame, sample: int = 10_000) -> DataFrame:
     Overlapping spans become one, named after the first. All other columns and texts without
     spans stay as they are."""
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
-    found = spans(docs.select(whole, "text"), token_model(docs, sample))
+    found = spans(docs.select(whole, "text"), token_models(docs, sample))
     # cut into short pieces first: reaching the middle of a long string means reading it from the start
     found = found.withColumn("pieces", F.when(F.size("spans") > 0, F.regexp_extract_all("text", F.lit("(?s).{1,1000}"), 0)))
     found = found.withColumn("ends", F.expr("transform(spans, x -> x.end)")).withColumn("reach", running("ends", "max"))
