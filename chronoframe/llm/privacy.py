@@ -197,8 +197,7 @@ def token_models(docs: DataFrame, sample: int, seed: int = 13) -> dict[str, Toke
     # stored, since Spark would else look for tokens in all documents before it draws the sample
     others = stored(short.join(F.broadcast(drawn), "doc_id"))
     share = max(1.0, docs.count() / sample)
-    named = {"secret": f"{_BEGINNING}|{_NAME}", "number": _SIGNS["number"]}
-    return {kind: token_model(kind, examples(kind, short.where(F.col("text").rlike(signs)), True), examples(kind, others, False), sample, share) for kind, signs in named.items()}
+    return {kind: token_model(kind, examples(kind, short, True), examples(kind, others, False), sample, share) for kind in ("secret", "number")}
 
 
 def token_model(kind: str, sure: DataFrame, others: DataFrame, sample: int, share: float) -> TokenModel:
@@ -223,7 +222,8 @@ def token_model(kind: str, sure: DataFrame, others: DataFrame, sample: int, shar
 def examples(kind: str, texts: DataFrame, sure: bool) -> DataFrame:
     """Features of the certain or the other matches in some texts, and a hash to draw them by."""
     x = F.col("x")
-    found = candidates(texts.select("text"), (kind,)).select(F.explode(kind).alias("x")).where(possible(kind, x))
+    # the outer form, since Spark would else search each text again to see whether it has any match
+    found = candidates(texts.select("text"), (kind,)).select(F.explode_outer(kind).alias("x")).where(x.isNotNull() & possible(kind, x))
     known = certain(kind, x) | x["before"].rlike(_COUNTRY) if kind == "number" else certain(kind, x)
     found = found.where(known if sure else ~known).withColumn("x", x.withField("before", F.regexp_replace(x["before"], _COUNTRY, "")))
     return found.select(F.array(*(f.cast("double") for f in described(kind, x))).alias("f"), F.xxhash64("x.value").alias("h"))
