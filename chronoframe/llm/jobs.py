@@ -3,11 +3,14 @@ and returns one row per document."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoframe.llm import benchmarks, compression, languages, licenses, mixing, privacy, quality, repeats, simhash, toxicity
+from chronoframe.llm import benchmarks, codes, compression, curve, languages, licenses, mixing, privacy, quality, repeats, simhash, toxicity
 from chronoframe.llm.samples import remainder
+from chronoframe.llm.shared import stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +109,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def of_kind(kind: int):
     return lambda x: x["kind"] == kind
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 16 codes of one byte, with its error and that of all vectors with its label."""
+    found, codebooks = codes.compressed_vectors(table(spark, folder, "embeddings"))
+    found = stored(found)
+    per_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return found.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 16 shards of equally many rows, each narrow in source, language and length."""
+    found = curve.curve_shards(table(spark, folder, "documents"), ("source", "lang", "n_chars"), 16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
