@@ -24,7 +24,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,28 +72,50 @@ def committed_runs(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+@contextmanager
+def at_least_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Let Spark join small shuffle partitions only as long as ``tasks`` of them stay."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    number = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+    before = {name: spark.conf.get(name, None) for name in (setting, number)}
+    spark.conf.set(setting, "1b")
+    spark.conf.set(number, tasks)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+#: Runs whose folders one write task may have to itself.
+RUNS_PER_TASK = 4
+
+
 def write_generation(
-    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int
+    frame: DataFrame, archive: str, runs: DataFrame, created_ns: int, partitions: Sequence[str] = PARTITIONS
 ) -> None:
     """Append ``frame`` (archive rows of the runs in ``runs``) as generation
     ``created_ns``, then commit every run of ``runs``, including runs without rows.
 
-    Rows are rebalanced on (run, phase) before the write: Spark sizes the tasks by
-    the data, joins small phases into one task and splits a long or densely logged one
-    over several.
+    Rows are rebalanced on the partition columns before the write: Spark sizes the tasks by
+    the data, and splits a long or densely logged phase over several. Opening a folder
+    costs more than writing few rows to it, so small phases are joined into one task only
+    as long as every core has work and a task writes the folders of few runs.
     """
     rows = frame.withColumn("created_ns", F.lit(created_ns).cast("long"))
-    (
-        rows.hint("rebalance", *PARTITIONS)
-        .write.mode("append")
-        .partitionBy(*PARTITIONS)
-        # Tasks move their files into place themselves instead of one serial
-        # job-commit pass over every partition folder. A generation only becomes
-        # visible through its commit row below, so a half-moved write is harmless.
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .parquet(os.path.join(archive, DATA))
-    )
-    written = T.StructType([f for f in rows.schema.fields if f.name not in PARTITIONS])
+    spark = frame.sparkSession
+    with at_least_tasks(spark, max(spark.sparkContext.defaultParallelism, runs.count() // RUNS_PER_TASK)):
+        (
+            rows.hint("rebalance", *partitions)
+            .write.mode("append")
+            .partitionBy(*partitions)
+            # Tasks move their files into place themselves instead of one serial
+            # job-commit pass over every partition folder. A generation only becomes
+            # visible through its commit row below, so a half-moved write is harmless.
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .parquet(os.path.join(archive, DATA))
+        )
+    written = T.StructType([f for f in rows.schema.fields if f.name not in partitions])
     commits = runs.select(
         F.col("run_id").cast("long"),
         F.lit(created_ns).cast("long").alias("created_ns"),

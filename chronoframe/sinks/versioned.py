@@ -59,6 +59,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared scratch folder and read it back, so that
+    later steps that use it more than once neither repeat its work nor depend on an executor."""
+    path = fresh_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
