@@ -15,7 +15,8 @@ from chronoframe.llm.words import SPACED, Spans, Texts, Words, covered, mixed, r
 #: (bytes from, lowest, highest) allowed ratio of compressed to plain size. Short text
 #: compresses less, because the format's own overhead and the first use of each word weigh more.
 DOCUMENT_BANDS = ((0, 0.0, 2.0), (256, 0.35, 0.95), (1024, 0.30, 0.85), (4096, 0.27, 0.75), (16384, 0.24, 0.70), (65536, 0.20, 0.70))
-CHUNK_BANDS = ((0, 0.0, 2.0), (2048, 0.25, 0.90))
+#: A last chunk that is shorter than the first limit here says nothing, since of few bytes the overhead is most.
+CHUNK_BANDS = ((0, 0.0, float("inf")), (2048, 0.25, 0.90))
 CHUNK_BYTES = 4096
 #: A document fails when more than this share of its chunks lies outside the bands.
 CHUNK_SHARE = 0.3

@@ -8,11 +8,11 @@ probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from chronoframe.llm.samples import labelled_texts
@@ -25,7 +25,7 @@ ORDERS = (1, 2, 3)
 SCALE = 20.0
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -111,15 +111,15 @@ def calibrated(margins: np.ndarray, y: np.ndarray) -> float:
     return float(min(grid, key=lambda t: -np.log(softmax(margins / t)[np.arange(len(y)), y] + 1e-9).sum())) if len(y) else 1.0
 
 
-def predicted_languages(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> DataFrame:
+def predicted_languages(docs: DataFrame, labels: DataFrame, sample: int = 5000, each: int = 100) -> DataFrame:
     """`doc_id`, `lang_pred` and `score`, the probability of that language.
 
     `docs` has `doc_id` and `text`, `labels` has `doc_id` and `label`, a language; other
-    columns are ignored. The model is fitted on at most `sample` labelled documents; every
-    whole text is read. A text that is null or has no letter is "und" with score 0, and so are
+    columns are ignored. The model is fitted on at most `sample` labelled documents and
+    `each` more of every language, so that rare ones are learned, too; every whole text is read. A text that is null or has no letter is "und" with score 0, and so are
     all texts if there are no labels.
     """
-    model = LanguageModel(*labelled_texts(docs, labels, sample))
+    model = LanguageModel(*labelled_texts(docs, labels, sample, each))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -192,12 +192,12 @@ def token_models(docs: DataFrame, sample: int, seed: int = 13) -> dict[str, Toke
     account, of a telling format or after a country code is a personal one. The trees don't see the names,
     only format and punctuation, and so learn to find others without them. Certain examples are
     rare, so they are drawn from everywhere; for the threshold both sides count by their true numbers."""
-    short = docs.select("doc_id", "text").where(F.length("text") <= 60_000)
+    texts = docs.select("doc_id", "text")
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample).distinct()
     # stored, since Spark would else look for tokens in all documents before it draws the sample
-    others = stored(short.join(F.broadcast(drawn), "doc_id"))
+    others = stored(texts.join(F.broadcast(drawn), "doc_id"))
     share = max(1.0, docs.count() / sample)
-    return {kind: token_model(kind, examples(kind, short, True), examples(kind, others, False), sample, share) for kind in ("secret", "number")}
+    return {kind: token_model(kind, examples(kind, texts, True), examples(kind, others, False), sample, share) for kind in ("secret", "number")}
 
 
 def token_model(kind: str, sure: DataFrame, others: DataFrame, sample: int, share: float) -> TokenModel:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from chronoframe.llm.boosting import BoostedTrees, Isotonic
 from chronoframe.llm.samples import labelled_texts
-from chronoframe.llm.words import ALPHANUMERIC, Spans, Texts, Words, byte_values, covered, mixed, slices, totals
+from chronoframe.llm.words import ALPHANUMERIC, Spans, Texts, Words, byte_values, mixed, slices, totals
 
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = "you your yours u ur yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre tú ti tus usted ustedes"
@@ -47,6 +47,15 @@ def within(keys: np.ndarray, some: np.ndarray) -> np.ndarray:
     return some[np.minimum(np.searchsorted(some, keys), len(some) - 1)] == keys if len(some) else np.zeros(len(keys), bool)
 
 
+def beside(places: np.ndarray, others: np.ndarray, of: np.ndarray, reach: int) -> np.ndarray:
+    """Whether one of the `others` (sorted) stands within `reach` words of each place, in the same text."""
+    if not len(others):
+        return np.zeros(len(places), bool)
+    after = np.searchsorted(others, places)
+    nearest = [others[np.clip(after - i, 0, len(others) - 1)] for i in (0, 1)]
+    return np.any([(abs(n - places) <= reach) & (of[n] == of[places]) for n in nearest], axis=0)
+
+
 class ToxicityModel:
     def __init__(self, texts: list[str], toxic: list[int], seed: int = 3):
         part = np.random.default_rng(seed).random(len(texts))
@@ -67,13 +76,16 @@ class ToxicityModel:
         hits = [within(k, some) for k, some in zip(keys, self.lexicon, strict=True)]
         bad = np.flatnonzero(hits[0] | hits[1] | hits[2])
         near = np.zeros(len(words.starts), bool)
-        near[bad] = covered(np.flatnonzero(within(keys[0], self.you)) + 4, 9, len(near) + 16)[8:][bad]
+        near[bad] = beside(bad, np.flatnonzero(within(keys[0], self.you)), words.text_numbers(), 4)
         data = texts.data
         letter = _LETTER[data]
         between = np.zeros(len(data), bool)
         between[1:-1] = _DISGUISE[data[1:-1]] & letter[:-2] & letter[2:]
         drawn = np.zeros(len(data), bool)
         drawn[2:] = (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & letter[2:]
+        # neighbours in the text before or after don't count
+        first, last = texts.bounds[:-1][np.diff(texts.bounds) > 0], texts.bounds[1:][np.diff(texts.bounds) > 0] - 1
+        between[first] = between[last] = drawn[first] = drawn[np.minimum(first + 1, last)] = False
         shares = [_CAPITAL[data], _SHOUT[data], _PUNCTUATION[data], between, drawn]
         return np.stack([*(totals(h, words.first) / n_words for h in (*hits, near)), *(texts.count(s) / n_bytes for s in shares), np.log(n_words)], 1)
 

@@ -1,9 +1,12 @@
 """Classifiers: accuracy on documents kept out of the fit, and odd texts."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from chronoframe.llm import jobs, languages, quality, toxicity
+from chronoframe.llm.words import Texts
 
 ODD = [(1, None, 1), (2, "", 0), (3, "123 !?", 1), (4, "x" * 70_000, 0), (None, "some words", None), (5, "mot été", 1), (5, "mot été", 1)]
 
@@ -38,6 +41,28 @@ def test_odd_texts_get_a_score(spark, job, labelled):
     assert job(docs.limit(0), labels).collect() == []
 
 
+def test_scores_do_not_depend_on_neighbours(spark, tables):
+    """Made-up texts that end and begin with an address, so that a neighbour's words could count."""
+    texts = ["grumble grumble you", "grumble said nobody at all here", "", "a", "aa", "aab you", "you 1", "a1a", "1a"]
+    model = toxicity.ToxicityModel(["grumble you", "fine day"] * 40, [1, 0] * 40)
+    alone = np.concatenate([model.features(Texts(pa.array([t]))) for t in texts])
+    assert (model.features(Texts(pa.array(texts))) == alone).all()
+    assert alone[0, 3] > 0 and alone[1, 3] == 0
+
+
+def test_rare_labels_and_long_texts_are_learned(spark):
+    """Made-up words: one text in 5000 is of the second language, and all are longer than any usual document."""
+    docs = spark.range(5000).selectExpr("id as doc_id", "if(id = 77, 'b', 'a') as label", "if(id = 77, repeat('xyz ', 20000), repeat('lorem ', 3)) as text")
+    texts, labels = languages.labelled_texts(docs, docs.drop("text"), rows=50, each=3)
+    assert labels.count("b") == 1 and 50 <= len(labels) <= 54 and max(map(len, texts)) == 80_000
+
+
+def test_only_letters_make_a_language(spark):
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ"), (2, "été")], "doc_id long, text string")
+    labels = spark.createDataFrame([(2, "fr")], "doc_id long, label string")
+    assert {r.doc_id: r.lang_pred for r in languages.predicted_languages(docs, labels).collect()} == {1: "und", 2: "fr"}
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = jobs.table(spark, folder, "documents")
