@@ -32,28 +32,23 @@ def head_tail(
     """The ``n`` earliest (``which='first'``) and ``n`` latest (``which='last'``)
     rows per key, ranked from 1 at the respective end.
 
-    Ranking happens in two steps: the ``n`` candidates at each end of every
-    (key, block) first, then a final ranking over those few candidates per key.
+    Each end is ranked for itself and in two steps: the ``n`` candidates of every (key, block)
+    first, where Spark drops all other rows before it shuffles them, then those few per key.
     """
     if n <= 0:
         raise ValueError("n must be positive")
     keys = list(keys)
-    blk = floor_div(order[0], block_ns)
-    f = samples.withColumn("_hb", blk)
-    asc = [F.col(c).asc() for c in order]
-    desc = [F.col(c).desc() for c in order]
-    wa = Window.partitionBy(*keys, "_hb").orderBy(*asc)
-    wd = Window.partitionBy(*keys, "_hb").orderBy(*desc)
-    cand = f.select("*", F.row_number().over(wa).alias("_ra"), F.row_number().over(wd).alias("_rd")).where(
-        (F.col("_ra") <= n) | (F.col("_rd") <= n)
-    )
-    cols = [c for c in samples.columns]
-    fa = Window.partitionBy(*keys).orderBy(*asc)
-    fd = Window.partitionBy(*keys).orderBy(*desc)
-    ranked = cand.select(*cols, F.row_number().over(fa).alias("_fa"), F.row_number().over(fd).alias("_fd"))
-    first = ranked.where(F.col("_fa") <= n).select(*cols, F.lit("first").alias("which"), F.col("_fa").cast("int").alias("rank"))
-    last = ranked.where(F.col("_fd") <= n).select(*cols, F.lit("last").alias("which"), F.col("_fd").cast("int").alias("rank"))
-    return first.unionByName(last)
+    blocked = samples.withColumn("_hb", floor_div(order[0], block_ns))
+
+    def end(which: str, direction) -> DataFrame:
+        def nearest(rows: DataFrame, group: list[str]) -> DataFrame:
+            ordered = Window.partitionBy(*group).orderBy(*[direction(c) for c in order])
+            return rows.withColumn("rank", F.row_number().over(ordered)).where(F.col("rank") <= n)
+
+        found = nearest(nearest(blocked, [*keys, "_hb"]).drop("rank"), keys)
+        return found.select(*samples.columns, F.lit(which).alias("which"), F.col("rank").cast("int").alias("rank"))
+
+    return end("first", F.asc).unionByName(end("last", F.desc))
 
 
 def validity_intervals(

@@ -124,11 +124,17 @@ def profile_width(elements: Column) -> Column:
 
     Weights are taken relative to the largest, which keeps sums within the range of a double."""
     finite = F.transform(elements, lambda x: F.when((x > 0) & (x < float("inf")), x).otherwise(0.0))
-    weights = F.transform(finite, lambda x: F.try_divide(x, F.array_max(finite)))
+    # each step works on a value held by a one-element array: an expression used inside a
+    # function over elements would be computed anew for every element
+    then = lambda value, step: F.transform(F.array(value), step)[0]
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-    centre = F.try_divide(total(F.transform(weights, lambda w, i: w * i)), total(weights))
-    spread = total(F.transform(weights, lambda w, i: w * (i - centre) * (i - centre)))
-    return F.sqrt(F.try_divide(spread, total(weights)))
+    weights = then(finite, lambda f: then(F.array_max(f), lambda top: F.transform(f, lambda x: F.try_divide(x, top))))
+
+    def spread(w: Column) -> Column:
+        centre = F.try_divide(total(F.transform(w, lambda x, i: x * i)), total(w))
+        return then(centre, lambda c: F.try_divide(total(F.transform(w, lambda x, i: x * (i - c) * (i - c))), total(w)))
+
+    return F.sqrt(then(weights, spread))
 
 
 def profile_growth(spark: SparkSession, root: str, *, suffixes: tuple[str, ...] = (":PROFILE_H", ":PROFILE_V")) -> DataFrame:

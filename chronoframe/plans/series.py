@@ -206,9 +206,8 @@ FROM s GROUP BY ALL HAVING count(*) >= 2
 
 def head_tail_samples(spark: SparkSession, root: str, *, n: int = 3) -> DataFrame:
     """The ``n`` earliest and latest scalar samples of every variable."""
-    samples = D.distinct_samples(read_table(spark, root, "scalar_samples")).select(
-        "system", "variable", "ts_ns", "seq", nan_to_null("value").alias("value")
-    )
+    columns = ["system", "variable", "ts_ns", "seq", nan_to_null("value").alias("value")]
+    samples = D.distinct_samples(read_table(spark, root, "scalar_samples").select(*columns))
     return head_tail(samples, n).select("system", "variable", "which", "rank", "ts_ns", "seq", "value")
 
 

@@ -10,6 +10,7 @@ from chronoframe.plans import params as P
 from chronoframe.plans.archive import logged_samples
 from chronoframe.sinks import versioned
 from chronoframe.sources.tables import SCHEMAS
+from chronoframe.streaming.alarms import read_alarms, start_fault_alarms
 from chronoframe.streaming.archive import archive_landed, start_archive_stream
 from chronoframe.streaming.resample import read_bucket_means, start_bucket_means
 from chronoframe.streaming.upsert import read_latest, start_latest_value_upsert
@@ -84,3 +85,22 @@ def test_archive_waits_for_the_slowest_source(spark, scratch, sf0001):
     start_archive_stream(spark, sf0001, samples, archive, landing, f"{scratch}/check", trigger=NOW).awaitTermination()
     assert not versioned.path_exists(spark, archive)
     assert archive_landed(spark, sf0001, archive, landing, ended=True) > 0
+
+
+def test_alarm_needs_no_further_sample_and_survives_restarts(spark, scratch):
+    source, sink = f"{scratch}/in", f"{scratch}/alarms"
+
+    def follow(*rows):
+        land(spark, source, [sample(f"{device}:MODE", hour, seq, value, logged) for device, hour, seq, value, logged in rows], "state_samples")
+        start_fault_alarms(stream(spark, source, "state_samples"), sink, f"{scratch}/check", trigger=NOW).awaitTermination()
+        minutes = lambda t: None if t is None else round((t - START).total_seconds() / 60)
+        return [(r.variable, r.start_seq, minutes(r.alarm_at), minutes(r.cleared_at)) for r in read_alarms(spark, sink).orderBy("start_seq").collect()]
+
+    assert follow(("x", 0, 1, " Fault\t", 0), ("y", 0, 2, "ON", 0.1)) == []
+    # the clock moves on with another device
+    assert follow(("y", 0.6, 3, "OFF", 0.6)) == [("x:MODE", 1, 30, None)]
+    # a repeated and a late sample change nothing; a short fault raises no alarm
+    rows = [("x", 0, 1, " Fault\t", 0.7), ("x", -1, 4, "ON", 0.8), ("y", 0.9, 5, "FAULT", 0.9), ("x", 1, 6, "ON", 1), ("y", 1.1, 7, "ON", 1.1)]
+    assert follow(*rows) == [("x:MODE", 1, 30, 60)]
+    assert follow(("x", 2, 8, "fault", 2), ("x", 3, 9, "fault", 3)) == [("x:MODE", 1, 30, 60), ("x:MODE", 8, 150, None)]
+    assert spark.read.parquet(sink).count() == 3
