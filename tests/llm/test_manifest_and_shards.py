@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chronoframe.llm import jobs
 from chronoframe.llm.codes import assign, compressed_vectors
 from chronoframe.llm.curve import curve_shards, hilbert_index, write_shards
 from chronoframe.llm.merkle import verified_documents
@@ -138,3 +140,20 @@ def test_bounds_spare_most_distances():
     for i in range(3):
         own = assign(points, history[: i + 1], codes, bounds, stamps)
     assert (stamps == 0).all() and (codes[:, 0] == np.repeat([0, 1], 50)).all() and own[0, 0] == 25**2
+
+
+def test_reported_codes_and_shards(spark, data_root):
+    """The columns of the standard reports, on a small table of vectors and documents with nulls."""
+    folder = f"{data_root}/odd"
+    rows = [r for r in jobs.table(spark, folder, "embeddings").orderBy("vec_id").collect() if r.embedding is not None and all(x is not None and np.isfinite(x) for x in r.embedding)]
+    codes, errors, books = plain_codes(np.floor(256 * np.array([r.embedding for r in rows], float)).astype(np.int64), 16, 64, 2)
+    per_label = Counter()
+    for row, error in zip(rows, errors):
+        per_label[row.label] += int(error)
+    want = {r.vec_id: (bytes(c.tolist()).hex(), e, per_label[r.label], digest(",".join(map(str, books.ravel())))) for r, c, e in zip(rows, codes, errors)}
+    assert {r[0]: tuple(r[1:]) for r in jobs.vector_codes(spark, folder).collect()} == want
+
+    texts = {r.doc_id: (r.text or "").encode() for r in jobs.table(spark, folder, "documents").collect()}
+    found = jobs.document_shards(spark, folder).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in found} == {i: (len(t) + 1, crc32(t)) for i, t in texts.items()}
+    assert {(r.law, r.grown_shard) for r in found} == {("rows", None)} and {r.shard for r in found} == set(range(16))
