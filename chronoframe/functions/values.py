@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from typing import Optional
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,20 +87,3 @@ def lerp_arrays(a: Column, b: Column, t0: Column, t1: Column, t: Column) -> Colu
         ),
     )
     return F.when(a.isNotNull() & b.isNotNull() & (F.size(a) == F.size(b)), blended)
-
-
-def safe_column_name(name: str) -> str:
-    """A column name for a variable, usable without quoting."""
-    out = []
-    for ch in name:
-        out.append(ch if ch.isalnum() else "_")
-    return "".join(out)
-
-
-def quoted(name: str) -> str:
-    """Backtick-quote a column name that may contain ``.`` or ``:``."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def first_present(*cols: Optional[Column]) -> Column:
-    return F.coalesce(*[c for c in cols if c is not None])
