@@ -120,6 +120,29 @@ WHERE device = (SELECT device FROM d) AND property = 'Acquisition'
 
 # --- alignment --------------------------------------------------------------------
 
+#: Rows of each sample table that are looked at first for the value types of signals.
+FIRST_LOOK = 1000
+
+
+def logged_kinds(spark: SparkSession, root: str, variables: Sequence[tuple[str, str]]) -> list[tuple[str, str, str]]:
+    """(system, variable, kind) for every sample table that holds a sample of the variable.
+
+    A first look stops after some rows of each table, which finds the signals that fill most of
+    the history. They aren't searched for again, and the search for the others skips every row group whose
+    dictionary lacks them, so a dense history is not read to the end."""
+    found: set[tuple[str, str, str]] = set()
+    for limit in (FIRST_LOOK, None):
+        frames = []
+        for kind, table in S.KIND_TABLES.items():
+            left = [WideColumn(v, v, kind, s) for s, v in variables if (s, v, kind) not in found]
+            if left:
+                rows = read_table(spark, root, table).where(selection(left)).select("system", "variable")
+                rows = rows if limit is None else rows.limit(limit)
+                frames.append(rows.select("system", "variable", F.lit(kind).alias("kind")).distinct())
+        if frames:
+            found.update(tuple(r) for r in stack(frames).collect())
+    return sorted(found)
+
 
 def discover_columns(
     spark: SparkSession,
@@ -139,12 +162,7 @@ def discover_columns(
     """
     if not variables:
         return []
-    probe = [WideColumn(v, v, "double", s) for s, v in variables]
-    found = []
-    for kind, table in S.KIND_TABLES.items():
-        df = read_table(spark, root, table).where(selection(probe))
-        found.append(df.select("system", "variable", F.lit(kind).alias("kind")).distinct())
-    rows = sorted(tuple(r) for r in stack(found).collect())
+    rows = logged_kinds(spark, root, variables)
     by_name: dict[str, set] = {}
     by_var: dict[tuple, int] = {}
     for s, v, _k in rows:

@@ -12,13 +12,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoframe.functions.time import bucket_centre, bucket_of
 from chronoframe.functions.values import nan_to_null
-from chronoframe.operators.align import WideColumn, typed
+from chronoframe.operators.align import WideColumn
 from chronoframe.operators.asof import annotate_state
 from chronoframe.operators.dedupe import distinct_samples
 from chronoframe.operators.fill import interpolate
@@ -29,7 +30,9 @@ from chronoframe.operators.resample import (
     resample_vector_mean as _vector_mean,
 )
 from chronoframe.plans import params as P
+from chronoframe.plans.runs import select_runs, time_span
 from chronoframe.sources.catalog import group_members as _group_members
+from chronoframe.sources.scans import typed_samples
 from chronoframe.sources.tables import read_table
 
 
@@ -237,42 +240,49 @@ FROM n LEFT JOIN g a ON a.ts_ns = n.rt0 LEFT JOIN g b ON b.ts_ns = n.rt1
 """
 
 
+RUN_RING = (WideColumn("ring_current", P.RING_CURRENT, "double", P.MAIN),)
 RUN_PHASE = (WideColumn("phase", P.PHASE_MARKER, "string", P.MAIN),)
 
 
-def run_resampled_frames(spark: SparkSession, root: str, *, step: int = P.FIVE_SECONDS) -> DataFrame:
-    """Per completed run, ring-current bucket means anchored at the run start,
-    merged with the phase changes of the run and tagged with the phase in force.
+def run_resampled_frames(
+    spark: SparkSession,
+    root: str,
+    *,
+    which: Union[None, str, int, Sequence[int]] = None,
+    measurements: Sequence[WideColumn] = RUN_RING,
+    states: Sequence[WideColumn] = RUN_PHASE,
+    step: int = P.FIVE_SECONDS,
+) -> DataFrame:
+    """Per completed run, bucket means of the numeric measurements anchored at the run
+    start, merged with the state changes of the run and tagged with the states in force.
 
-    Buckets restart at every run; a centre may lie past the run end. The phase is
-    carried over the whole timeline, so it reaches back before the run start.
+    Buckets restart at every run; a centre may lie past the run end. States are
+    carried over the whole timeline, so they reach back before the run start. ``which``
+    selects runs as in :func:`chronoframe.plans.runs.select_runs`; measurements are then read only over
+    the time they span.
     """
-    runs = read_table(spark, root, "run_log").where(F.col("end_ns").isNotNull())
-    ring = read_table(spark, root, "scalar_samples").where(
-        (F.col("system") == P.MAIN) & (F.col("variable") == P.RING_CURRENT)
-    )
-    ring = distinct_samples(ring.select("ts_ns", "seq", nan_to_null("value").alias("value")))
-    tagged = run_of_points(ring, runs, columns=("run_id", "start_ns"))
+    runs = select_runs(read_table(spark, root, "run_log").where(F.col("end_ns").isNotNull()), which)
+    t0, t1 = (None, None) if which is None else time_span(runs)
+    values = [F.when(c.matches(), F.col(c.value_col)).alias(c.name) for c in measurements]
+    samples = distinct_samples(typed_samples(spark, root, measurements, t0=t0, t1=t1).select("ts_ns", "seq", *values))
+    tagged = run_of_points(samples, runs, columns=("run_id", "start_ns"))
+    names = [c.name for c in measurements]
     means = (
         tagged.withColumn("bucket", bucket_of("ts_ns", "start_ns", step))
         .groupBy("run_id", "start_ns", "bucket")
-        .agg(F.avg("value").alias("ring_current"))
-        .select("run_id", bucket_centre("bucket", "start_ns", step).alias("ts_ns"), "ring_current")
-    )
-    phases = read_table(spark, root, "state_samples").where(
-        (F.col("system") == P.MAIN) & (F.col("variable") == P.PHASE_MARKER)
-    )
-    # Phase in force at every bucket centre and every phase sample, whole timeline.
-    instants = annotate_state(
-        means.select("ts_ns").distinct(), typed(phases, "string"), RUN_PHASE
+        .agg(*[F.avg(n).alias(n) for n in names])
+        .select("run_id", bucket_centre("bucket", "start_ns", step).alias("ts_ns"), *names)
     )
-    phase_rows = run_of_points(phases.select("ts_ns").distinct(), runs)
+    changes = typed_samples(spark, root, states)
+    # States in force at every bucket centre and every state sample, whole timeline.
+    instants = annotate_state(means.select("ts_ns").distinct(), changes, states)
+    change_rows = run_of_points(changes.select("ts_ns").distinct(), runs)
     # (run_id, ts_ns) is unique on both sides, so a full outer join gives every
-    # bucket centre and phase instant of a run once.
+    # bucket centre and state change of a run once.
     return (
-        means.join(phase_rows.select("run_id", "ts_ns"), ["run_id", "ts_ns"], "full")
-        .join(instants.select("ts_ns", "phase", "is_event"), "ts_ns", "left")
-        .select("run_id", "ts_ns", "ring_current", "phase", F.coalesce("is_event", F.lit(False)).alias("is_event"))
+        means.join(change_rows.select("run_id", "ts_ns"), ["run_id", "ts_ns"], "full")
+        .join(instants, "ts_ns", "left")
+        .select("run_id", "ts_ns", *names, *[c.name for c in states], F.coalesce("is_event", F.lit(False)).alias("is_event"))
     )
 
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoframe.functions.values import like_any
 from chronoframe.operators.align import WideColumn
 from chronoframe.operators.asof import annotate_state, latest_sample, state_at
 from chronoframe.operators.dedupe import distinct_samples
 from chronoframe.operators.resample import resample_mean
 from chronoframe.plans import params as P
-from chronoframe.sources.scans import typed_samples
+from chronoframe.sources.scans import KIND_TABLES, typed_samples
 from chronoframe.sources.tables import read_table
 
 RUN_AND_PHASE = (
@@ -124,10 +125,16 @@ FROM t LEFT JOIN m USING (ts_ns)
 """
 
 
-def last_value_at(spark: SparkSession, root: str, *, at: int = P.WEEK_T1) -> DataFrame:
-    """Latest logged sample of every state variable at or before ``at``, value as stored."""
-    states = distinct_samples(read_table(spark, root, "state_samples"))
-    return latest_sample(states, at).select("system", "variable", "ts_ns", "value")
+def last_value_at(
+    spark: SparkSession, root: str, *, at: int = P.WEEK_T1, kind: str = "string", patterns: Sequence[str] = ("%",)
+) -> DataFrame:
+    """Latest logged sample of every variable at or before ``at``, value as stored.
+
+    ``kind`` names the value type to look up (string states by default), ``patterns``
+    the variables by LIKE."""
+    samples = read_table(spark, root, KIND_TABLES[kind]).where(like_any("variable", patterns))
+    columns = ("system", "variable", "ts_ns", "seq", "value")
+    return latest_sample(distinct_samples(samples.select(*columns)), at).select("system", "variable", "ts_ns", "value")
 
 
 LAST_VALUE_AT_SQL = """

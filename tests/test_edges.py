@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.functions.time import NS_PER_HOUR
 from chronoframe.operators.align import WideColumn
-from chronoframe.plans import extraction, runs, series, state
+from chronoframe.plans import extraction, resampling, runs, series, state
 from chronoframe.plans import params as P
 
 
@@ -70,3 +70,43 @@ def test_fill_jobs_do_not_depend_on_the_block_length(spark, sf0001):
     for job in (series.forward_fill, series.backward_fill, series.interpolate_scalar):
         hourly, short = (job(spark, sf0001, t1=P.WEEK_T0 + 24 * NS_PER_HOUR, **k) for k in ({}, {"block_ns": NS_PER_HOUR // 6}))
         assert hourly.count() > 0 and hourly.exceptAll(short).isEmpty() and short.exceptAll(hourly).isEmpty()
+
+
+def test_resampled_frames_take_chosen_runs_and_signals(spark, sf0001):
+    everything = resampling.run_resampled_frames(spark, sf0001)
+    ids = sorted(r.run_id for r in everything.select("run_id").distinct().collect())[-2:]
+    some = resampling.run_resampled_frames(spark, sf0001, which=ids)
+    want = everything.where(F.col("run_id").isin(ids))
+    assert some.count() == want.count() > 0 and some.exceptAll(want).isEmpty()
+
+    measured = [*resampling.RUN_RING, WideColumn("energy", P.ENERGY_SET)]
+    states = [*resampling.RUN_PHASE, WideColumn("mode", P.MODE, "string")]
+    wide = resampling.run_resampled_frames(spark, sf0001, which=ids, measurements=measured, states=states)
+    assert wide.columns == ["run_id", "ts_ns", "ring_current", "energy", "phase", "mode", "is_event"]
+    ring = lambda df: df.where("ring_current is not null").select("run_id", "ts_ns", "ring_current", "phase")
+    assert ring(wide).exceptAll(ring(some)).isEmpty() and ring(some).exceptAll(ring(wide)).isEmpty()
+    assert wide.where("energy is not null and mode is not null").count() > 0
+
+
+def test_last_value_of_signals_of_every_type(spark, sf0001):
+    for kind, table in (("double", "scalar_samples"), ("long", "integer_samples"), ("vector", "vector_samples")):
+        got = {(r.system, r.variable): (r.ts_ns, repr(r.value)) for r in state.last_value_at(spark, sf0001, kind=kind).collect()}
+        want = {}
+        for r in extraction.read_table(spark, sf0001, table).where(F.col("ts_ns") <= P.WEEK_T1).orderBy("ts_ns", "seq").collect():
+            want[r.system, r.variable] = (r.ts_ns, repr(r.value))
+        assert got == want and want
+    assert {r.variable for r in state.last_value_at(spark, sf0001, kind="double", patterns=["RING.%"]).collect()} == {P.RING_CURRENT}
+
+
+def test_value_types_are_found_in_the_whole_history(spark, sf0001, monkeypatch):
+    wanted = [tuple(r) for r in extraction.read_table(spark, sf0001, "signal_catalog").select("system", "name").distinct().orderBy("name", "system").collect()][::20]
+    wanted.append((P.MAIN, P.RING_CURRENT))
+    want = {
+        (r.system, r.variable, kind)
+        for kind, table in extraction.S.KIND_TABLES.items()
+        for r in extraction.read_table(spark, sf0001, table).select("system", "variable").distinct().collect()
+        if (r.system, r.variable) in wanted
+    }
+    for rows in (1, 1000):
+        monkeypatch.setattr(extraction, "FIRST_LOOK", rows)
+        assert extraction.logged_kinds(spark, sf0001, wanted) == sorted(want)
