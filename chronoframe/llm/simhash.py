@@ -26,6 +26,9 @@ from chronoframe.llm.words import Texts, slices
 
 #: Fingerprints that a leaf of a tree holds, about.
 LEAF = 1500
+#: Fingerprints that one task compares with each other, or with as many others. Many different but close
+#: fingerprints stay together in one leaf however deep the tree; such a leaf is cut into blocks of this size.
+BLOCK = 10_000
 _THIRDS = ((0, 22), (22, 21), (43, 21))
 
 
@@ -113,6 +116,19 @@ def stars(prints: np.ndarray, bits: int, block: int = 256) -> tuple[np.ndarray,
     return np.concatenate(members or empty), np.concatenate(centres or empty)
 
 
+def tasks(routed: DataFrame) -> DataFrame:
+    """`task` and `print` for leaves (`leaf`, `print`) of any size: every two fingerprints of a leaf
+    meet in some task. A leaf of more than BLOCK fingerprints gets a task for each pair of its blocks."""
+    crowded = routed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    blocks = F.ceil(F.col("n") / BLOCK)
+    block = F.pmod(F.xxhash64("print"), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.xxhash64("leaf", F.least(block, other), F.greatest(block, other)))
+    # a leaf is no task by itself, so that Spark spreads the pairs of one leaf
+    alone = F.array(F.xxhash64("leaf"))
+    return routed.join(crowded, "leaf", "left").select(F.explode(F.when(F.col("n").isNull(), alone).otherwise(pairs)).alias("task"), "print")
+
+
 def links(prints: DataFrame, bits: int, n: int, seed: int = 5) -> DataFrame:
     """Links `a`, `b` that connect all distinct fingerprints within `bits` bits of each other."""
     # with balanced bits a branch keeps a half and the boundary of width `near`
@@ -126,11 +142,12 @@ def links(prints: DataFrame, bits: int, n: int, seed: int = 5) -> DataFrame:
             for i in range(0, len(row), 1 << 18):
                 yield pa.RecordBatch.from_pydict({"leaf": pa.array(leaf[i : i + (1 << 18)]), "print": pa.array(values[row[i : i + (1 << 18)]].view(np.int64))})
 
-    def compare(leaf: pa.Table) -> pa.Table:
-        a, b = stars(leaf.column("print").to_numpy().view(np.uint64), bits)
+    def compare(task: pa.Table) -> pa.Table:
+        a, b = stars(task.column("print").to_numpy().view(np.uint64), bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return prints.select("print").mapInArrow(route, "leaf long, print long").groupBy("leaf").applyInArrow(compare, "a long, b long")
+    routed = prints.select("print").mapInArrow(route, "leaf long, print long")
+    return tasks(routed).groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from chronoframe.llm import compression, repeats, simhash
 from chronoframe.llm.components import lowest_reachable
@@ -100,8 +101,10 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id for r in left.collect()} == {None, *want.values()}
 
 
-def test_trees_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "LEAF", 8)
+@pytest.mark.parametrize("leaf,block", [(8, 10_000), (8, 5), (10_000, 100)])
+def test_trees_lose_no_link(spark, monkeypatch, leaf, block):
+    monkeypatch.setattr(simhash, "LEAF", leaf)
+    monkeypatch.setattr(simhash, "BLOCK", block)
     rng = np.random.default_rng(4)
     base = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
     flips = np.array([sum(1 << int(b) for b in rng.choice(64, rng.integers(1, 6), replace=False)) for _ in base], np.uint64)
@@ -117,6 +120,16 @@ def test_trees_lose_no_link(spark, monkeypatch):
     assert sorted(map(sorted, together.values())) == sorted(map(sorted, want.values()))
 
 
+def test_no_task_compares_a_whole_crowded_leaf(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK", 50)
+    routed = spark.range(1000).select(F.floor(F.col("id") % 100 / 99).alias("leaf"), F.col("id").alias("print"))
+    met = [set(r.prints) for r in simhash.tasks(routed).groupBy("task").agg(F.collect_list("print").alias("prints")).collect()]
+    assert max(map(len, met)) < 200
+    crowd = [i for i in range(1000) if i % 100 < 99]
+    assert all(any({a, b} <= some for some in met) for a, b in zip(crowd, crowd[1:] + crowd[:1], strict=True))
+    assert {i for i in range(1000) if i % 100 == 99} in met
+
+
 def test_long_chains_become_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in lowest_reachable(chain).collect()} == {**{i: 0 for i in range(1, 41)}, 101: 100}
