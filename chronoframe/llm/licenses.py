@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoframe.llm.license_rules import CC_TERMS, CC_VERSIONS, SIGNATURES, TAGGED
+from chronoframe.llm.privacy import running
 
 #: Phrases that always count, whatever the rules say.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -87,14 +88,18 @@ def detections(joined: Column, low: Column) -> Column:
     return F.flatten(F.transform(gated, one))
 
 
-def surviving(found: Column) -> Column:
-    """Drop what lies inside a longer detection, or inside an equally long one of an earlier rule."""
+def surviving(texts: DataFrame) -> DataFrame:
+    """`texts` with `licenses`: what is left of `found` once all that lies inside a longer detection, or
+    inside an equally long one of an earlier rule, is dropped.
 
-    def inside(x: Column, y: Column) -> Column:
-        longer = (y["last"] - y["first"]) > (x["last"] - x["first"])
-        return (y["first"] <= x["first"]) & (y["last"] >= x["last"]) & (longer | (y["rank"] < x["rank"]))
-
-    return F.filter(found, lambda x: ~F.exists(found, lambda y: inside(x, y)))
+    In order of their first word, the longer and then the earlier rule first, a detection lies inside
+    another just if one before it reaches as far. So one pass is enough, however many there are."""
+    ordered = F.array_sort(F.transform("found", lambda x: F.struct(x["first"].alias("first"), (-x["last"]).alias("back"), x["rank"].alias("rank"), x["label"].alias("label"))))
+    texts = texts.withColumn("found", F.coalesce(ordered, F.array().cast("array<struct<first:int,back:int,rank:int,label:string>>")))
+    texts = texts.withColumn("lasts", F.transform("found", lambda x: (-x["back"]).cast("long")))
+    kept = once(running("lasts", "max"), lambda reach: F.filter("found", lambda x, i: (i == 0) | (F.get(reach, i - 1) < -x["back"])))
+    whole = F.transform(kept, lambda x: F.struct(x["label"].alias("label"), x["rank"].alias("rank"), x["first"].alias("first"), (-x["back"]).alias("last")))
+    return texts.withColumn("licenses", whole).drop("found", "lasts")
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
 
     Takes `doc_id` and `text`; other columns are ignored. Returns per document `doc_id`,
     `n_words`, `phrases` (label, first and last word of each place where one of PHRASES stands, in
-    order), `licenses` (label, rank, first and last word of each surviving detection) and `score`:
+    order), `licenses` (label, rank, first and last word of each surviving detection, in order) and `score`:
     0 without any sign, else from 0.5 for a vague notice to 1 for a licence named with its
     version. A null or empty text has no words. A repeated row is scanned for itself.
     """
@@ -117,7 +122,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
         F.when(telling, F.array_sort(F.concat(*each), by_place)).otherwise(F.array().cast(none)).alias("phrases"),
         F.when(telling, detections(F.col("joined"), F.col("low"))).alias("found"),
     )
-    kept = found.select("doc_id", "n_words", "phrases", F.coalesce(surviving(F.col("found")), F.array().cast("array<struct<label:string,rank:int,first:int,last:int>>")).alias("licenses"))
+    kept = surviving(found)
     exact = F.exists("licenses", lambda x: x["label"].rlike("[0-9]"))
     named = F.exists("licenses", lambda x: x["label"] != "license-notice") | (F.size("phrases") > 0)
     return kept.withColumn("score", F.when(exact, 1.0).when(named, 0.8).when(F.size("licenses") > 0, 0.5).otherwise(0.0))
