@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoframe.llm.shared import stored
@@ -21,6 +22,8 @@ from chronoframe.llm.words import ALPHANUMERIC, Texts, Words, slices, totals
 #: Characters of items in one automaton; a larger benchmark is scanned for in several passes.
 PART_CHARS = 4_000_000
 HITS, ITEMS = "benchmark hits", "benchmark items"
+KEYS = ["benchmark text key", "benchmark text check"]
+FOUND = f"`{KEYS[0]}` long, `{KEYS[1]}` long, `{HITS}` array<int>, `{ITEMS}` array<string>"
 
 
 class SuffixAutomaton:
@@ -125,48 +128,59 @@ Finish = Callable[[pa.RecordBatch, Words, np.ndarray, list[list[str]]], pa.Recor
 
 def scan(docs: DataFrame, items: DataFrame, window: int, finish: Finish, schema: str) -> DataFrame:
     """Stream every text through the automata of all items, then hand each batch to `finish`
-    with its words, the words hit and the sorted items found per text."""
+    with its words, the words hit and the sorted items found per text.
+
+    One automaton holds a benchmark of ordinary size. Of a larger one, each part is searched for by itself and
+    only what it finds is stored; the texts meet all their findings at the end."""
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text"))
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+    part_items = lambda i: Items(items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == i).distinct().collect(), window)
+    if parts == 1:
+        return docs.mapInArrow(searcher(part_items(0), finish), schema)
+    texts = docs.select(*text_keys(), "text")
+    found = [stored(texts.mapInArrow(searcher(part_items(i), findings), FOUND).dropDuplicates(KEYS)) for i in range(parts)]
+    merged = reduce(DataFrame.unionByName, found).groupBy(*KEYS).agg(*(F.flatten(F.collect_list(c)).alias(c) for c in (HITS, ITEMS)))
+    return docs.select("*", *text_keys()).join(merged, KEYS, "left").drop(*KEYS).mapInArrow(finisher(finish), schema)
+
+
+def text_keys() -> list[Column]:
+    """Two hashes that tell texts apart; the first also spreads copies of a text over tasks."""
+    return [F.xxhash64("doc_id", "text").alias(KEYS[0]), F.xxhash64("text").alias(KEYS[1])]
 
-    def scanner(found: Items, first: bool, last: bool) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch):
-                    words = Words(Texts(part.column("text")).lowered(), ALPHANUMERIC)
-                    hit, named = found.search(words)
-                    if not first:
-                        part, hit = merged(part, words, hit, named)
-                    names = [sorted(named.get(i, ())) for i in range(part.num_rows)]
-                    yield finish(part, words, hit, names) if last else noted(part, words, hit, names)
 
-        return run
+def searcher(items: Items, finish: Finish) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = Words(Texts(part.column("text")).lowered(), ALPHANUMERIC)
+                hit, named = items.search(words)
+                yield finish(part, words, hit, [sorted(named.get(i, ())) for i in range(part.num_rows)])
 
-    noting = f"{columns(docs)}, `{HITS}` array<int>, `{ITEMS}` array<string>"
-    for i in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == i).distinct().collect()
-        last = i == parts - 1
-        docs = docs.mapInArrow(scanner(Items(rows, window), i == 0, last), schema if last else noting)
-        docs = docs if last else stored(docs)
-    return docs
+    return run
 
 
-def columns(docs: DataFrame) -> str:
-    return ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in docs.schema)
+def findings(part: pa.RecordBatch, words: Words, hit: np.ndarray, names: list[list[str]]) -> pa.RecordBatch:
+    """The texts in which anything was found, with the numbers of the words hit and the items."""
+    some = np.flatnonzero(totals(hit, words.first))
+    places = [np.flatnonzero(hit[words.first[i] : words.first[i + 1]]) for i in some]
+    keys = {c: part.column(c).take(pa.array(some)) for c in KEYS}
+    return pa.RecordBatch.from_pydict(keys | {HITS: pa.array(places, pa.list_(pa.int32())), ITEMS: pa.array([names[i] for i in some], pa.list_(pa.string()))})
 
 
-def noted(part: pa.RecordBatch, words: Words, hit: np.ndarray, names: list[list[str]]) -> pa.RecordBatch:
-    """The batch with the numbers of the words hit so far and the items found so far."""
-    places = [np.flatnonzero(hit[a:b]) for a, b in zip(words.first, words.first[1:], strict=False)]
-    kept = {c: part.column(c) for c in part.schema.names if c not in (HITS, ITEMS)}
-    return pa.RecordBatch.from_pydict(kept | {HITS: pa.array(places, pa.list_(pa.int32())), ITEMS: pa.array(names, pa.list_(pa.string()))})
+def finisher(finish: Finish) -> Callable:
+    """Hand over what was found before in texts that come with HITS and ITEMS."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = Words(Texts(part.column("text")).lowered(), ALPHANUMERIC)
+                hit = np.zeros(len(words.starts), bool)
+                for i, places in enumerate(part.column(HITS).to_pylist()):
+                    hit[words.first[i] + np.array(places or [], np.int64)] = True
+                names = [sorted(set(x or ())) for x in part.column(ITEMS).to_pylist()]
+                yield finish(part.select([c for c in part.schema.names if c not in (HITS, ITEMS)]), words, hit, names)
 
-def merged(part: pa.RecordBatch, words: Words, hit: np.ndarray, named: dict[int, set[str]]) -> tuple[pa.RecordBatch, np.ndarray]:
-    for i, (places, names) in enumerate(zip(part.column(HITS).to_pylist(), part.column(ITEMS).to_pylist(), strict=True)):
-        hit[words.first[i] + np.array(places, np.int64)] = True
-        named[i] |= set(names)
-    return part.select([c for c in part.schema.names if c not in (HITS, ITEMS)]), hit
+    return run
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
