@@ -9,7 +9,7 @@ a full outer join on time of all the variables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Optional
 
@@ -102,6 +102,22 @@ def _duplicate_guard(columns: Sequence[WideColumn]) -> Column:
     return guard
 
 
+def spread(samples: DataFrame, names: Mapping[tuple[str, str], str]) -> DataFrame:
+    """One row per ``ts_ns`` and one column per (system, variable) in ``names``, holding the
+    ``value`` of the lowest-``seq`` sample there.
+
+    For thousands of columns of one type. A row is a map of the few signals logged at its instant
+    until the last step lays it out, so neither the shuffles nor the aggregates grow with the number of columns,
+    where :func:`to_wide` needs an aggregate for each."""
+    numbers = samples.sparkSession.createDataFrame(
+        [(system, variable, i) for i, (system, variable) in enumerate(names)], "system string, variable string, _column int"
+    )
+    cells = samples.join(F.broadcast(numbers), ["system", "variable"]).groupBy("ts_ns", "_column").agg(F.min_by("value", "seq").alias("value"))
+    rows = cells.groupBy("ts_ns").agg(F.map_from_entries(F.collect_list(F.struct("_column", "value"))).alias("_cells"))
+    quoted = [name.replace("`", "``") for name in names.values()]
+    return rows.selectExpr("ts_ns", *[f"_cells[{i}] AS `{name}`" for i, name in enumerate(quoted)])
+
+
 def to_wide(
     long: DataFrame,
     columns: Sequence[WideColumn],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chronoframe.functions.time import ns_to_timestamp
 from chronoframe.functions.values import concat_strict, elementwise_ratio, nan_to_null
 from chronoframe.operators import dedupe as D
-from chronoframe.operators.align import VALUE_COLUMNS, WideColumn, selection, stack, to_wide, typed
+from chronoframe.operators.align import VALUE_COLUMNS, WideColumn, selection, spread, stack, to_wide
 from chronoframe.operators.fill import interpolate
 from chronoframe.operators.pipe import pipe
 from chronoframe.operators.resample import resample_mean
@@ -319,11 +319,9 @@ def entity_wide_frame(
     systems_of: dict[str, set] = {}
     for s, v in pairs:
         systems_of.setdefault(v, set()).add(s)
-    columns = [WideColumn(v if len(systems_of[v]) == 1 else f"{s}:{v}", v, "double", s) for s, v in pairs]
-    if not columns:
+    if not pairs:
         return spark.createDataFrame([], "ts_ns bigint")
-    wide = to_wide(typed(named, "double"), columns, on_duplicate="first")
-    return wide.select("ts_ns", *[F.col(f"`{c.name}`") for c in columns])
+    return spread(named, {(s, v): v if len(systems_of[v]) == 1 else f"{s}:{v}" for s, v in pairs})
 
 
 # --- ratios -----------------------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chronoframe.plans import extraction
 from chronoframe.plans import params as P
+from chronoframe.sources.tables import SCHEMAS
 
 
 def test_decimation_keeps_a_tenth_unchanged_and_the_same_each_time(spark, sf001):
@@ -28,6 +29,17 @@ def test_entity_frame_has_a_column_per_name_with_the_first_reading(spark, sf0001
     assert {r.ts_ns: {n: r[n] for n in names} for r in frame.collect()} == {t: {n: row.get(n) for n in names} for t, row in want.items()}
 
 
+def test_entity_frame_takes_thousands_of_names(spark, scratch):
+    # readings made up for the test: 2000 devices, each logged twice at its second instant
+    at = lambda i, k: P.WEEK_T0 + (i % 50 + 50 * k) * 1000
+    rows = [("MAIN", f"S01.VAC{i:06d}", "Status`x", at(i, min(k, 1)), 3 * i + k, None, float(i + k), None, None, None) for i in range(2000) for k in range(3)]
+    spark.createDataFrame(rows, SCHEMAS["entity_records"]).write.parquet(f"{scratch}/entity_records")
+    frame = extraction.entity_wide_frame(spark, scratch)
+    assert frame.columns == ["ts_ns", *[f"S01.VAC{i:06d}:Status`x" for i in range(2000)]]
+    got = {r[0]: r[1:] for r in frame.collect()}
+    assert got == {at(j, k): tuple(float(i + k) if i % 50 == j else None for i in range(2000)) for j in range(50) for k in range(2)}
+
+
 def test_supplied_steps_run_on_the_cluster_then_per_variable(spark, sf0001):
     rows = extraction.user_transform_chain(spark, sf0001).where(F.col("variable") == P.RING_CURRENT).collect()
     means = [r.mean_value for r in rows]
