@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chronoframe.functions.time import NS_PER_DAY, NS_PER_HOUR, floor_div
 from chronoframe.operators.dedupe import distinct_samples
 from chronoframe.operators.intervals import interval_join, run_of_points
-from chronoframe.operators.levels import KEYS, bucketed
+from chronoframe.operators.levels import KEYS, bucketed, shares
 from chronoframe.plans import params as P
 from chronoframe.sinks.versioned import read_current, staged, write_version
 from chronoframe.sources.tables import read_table
@@ -45,13 +45,15 @@ def store_history(spark: SparkSession, root: str, dest: str, *, steps: Sequence[
     Samples are read once, for the finest step; every coarser level adds up the one below. The levels are
     kept in folders of their own, so that a reader opens only those it needs, and replace
     an earlier history at ``dest`` once all of them are written."""
-    finest = bucketed(read_table(spark, root, "scalar_samples"), 0, steps[0]).groupBy(*KEYS, "bucket").agg(
+    samples = read_table(spark, root, "scalar_samples")
+    partitions = shares(samples)
+    finest = bucketed(samples, 0, steps[0]).groupBy(*KEYS, "bucket").agg(
         F.count("*").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("mean_value")
     )
     levels = [staged(finest.select(*KEYS, (F.col("bucket") * steps[0]).alias("start_ns"), "n_values", "min_value", "max_value", "mean_value"))]
     for step in steps[1:]:
-        start = (floor_div("start_ns", step) * step).alias("start_ns")
-        levels.append(merged_summaries(levels[-1], [*KEYS, start]))
+        placed = levels[-1].withColumn("start_ns", floor_div("start_ns", step) * step).repartition(partitions, *KEYS, "start_ns")
+        levels.append(merged_summaries(placed, [*KEYS, "start_ns"]))
     write_version(reduce(DataFrame.unionByName, [level.withColumn("step_ns", F.lit(step)) for level, step in zip(levels, steps)]), dest, partition_by=["step_ns"])
 
 
