@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from chronoframe.operators.lines import outline_rows, straight_segments
 from chronoframe.operators.segments import steady_stretches
 from chronoframe.operators.stretches import nearest_stretches, window_sums
-from chronoframe.plans import history, segments, shape
+from chronoframe.plans import history, segments, shape, signals
+from chronoframe.sources.tables import read_table
 from compare import assert_frames_match, duck_query, spark_frame
 
 STEP, ANCHOR = 300_000_000_000, 1772409600000000000
@@ -271,3 +273,16 @@ def test_run_distributions(spark, root, tmp_path):
         assert list(quantiles) == sorted(quantiles)
         for q, got in zip((0.05, 0.25, 0.5, 0.75, 0.95), quantiles):
             assert values[math.floor((q - 0.01) * last)] <= got <= values[math.ceil((q + 0.01) * last)]
+
+
+@pytest.mark.parametrize("job", [signals.signal_correlation, shape.change_points, shape.unusual_stretches, shape.signal_delay])
+def test_larger_tables_are_dealt_into_more_partitions(spark, sf001, capsys, job):
+    size, usual = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set(size, "64k")
+    try:
+        readers = read_table(spark, sf001, "scalar_samples").rdd.getNumPartitions()
+        job(spark, sf001).explain()
+    finally:
+        spark.conf.set(size, usual)
+    dealt = [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY", capsys.readouterr().out)]
+    assert readers > 2 and len(dealt) > 1 and min(dealt) >= 8 * readers
